@@ -75,17 +75,13 @@ def asof_match(
         right, list(on), "inner"
     ).filter(condition)
     best = first_per_key(matched, list(left_key), order, list(payload))
-    return left.join(best, _null_safe_on(left, best, left_key), "left").drop(
-        *[best[k] for k in left_key]
-    )
-
-
-def _null_safe_on(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> Column:
+    renamed = {k: f"__k{i}" for i, k in enumerate(left_key)}
+    best = best.withColumnsRenamed(renamed)
     cond = None
-    for k in keys:
-        term = a[k].eqNullSafe(b[k])
+    for k, r in renamed.items():
+        term = left[k].eqNullSafe(best[r])
         cond = term if cond is None else cond & term
-    return cond
+    return left.join(best, cond, "left").drop(*renamed.values())
 
 
 def range_lookup(

@@ -20,6 +20,11 @@ def _days(n: int):
     return F.make_dt_interval(F.lit(n))
 
 
+def _true(test):
+    """The test with NULL read as false, so that it can be negated safely."""
+    return F.coalesce(test, F.lit(False))
+
+
 def oncology_referrals(intake_state: DataFrame) -> DataFrame:
     """One survivorship record per r_number; each column aggregated alone."""
     reasons = F.collect_set("delay_reason")
@@ -149,12 +154,12 @@ def oncology_pathway_columns(first: DataFrame, as_of: dt.date, rules: Rules = DE
     to_clinic = calendar_days(ref, clinic)
     current = F.when(clinic.isNotNull(), to_clinic).otherwise(calendar_days(ref, today))
     included = is_blank(F.col("no_opa"))
-    external = F.col("referral_source").isin(*rules.external_sources)
-    deferred = triage_to_clinic > rules.deferred_followup_days
-    operational = (triage_to_clinic < rules.deferred_followup_days) & included
+    external = _true(F.col("referral_source").isin(*rules.external_sources))
+    deferred = _true(triage_to_clinic > rules.deferred_followup_days)
+    operational = _true(triage_to_clinic < rules.deferred_followup_days) & included
     active = clinic.isNull() & included & ~external
-    completed = (clinic <= today) & operational
-    future = (clinic > today) & operational
+    completed = _true(clinic <= today) & operational
+    future = _true(clinic > today) & operational
     wait = F.when(active, current).when(future | completed, to_clinic)
     week = 7
     edges = [week * (i + 1) for i in range(rules.wait_bucket_weeks)]
@@ -278,11 +283,11 @@ def oncology_pathway_legacy(first: DataFrame, as_of: dt.date, run_ts: dt.datetim
     current = F.when(clinic.isNotNull(), to_clinic).otherwise(calendar_days(ref, today))
     has_clinic = clinic.isNotNull()
     non_standard = F.col("no_opa").isNotNull()
-    external = F.col("referral_source").isin(*rules.external_sources)
-    deferred = triage_to_clinic > rules.deferred_followup_days
-    operational = triage_to_clinic <= rules.deferred_followup_days
-    future = (clinic > today) & operational & ~non_standard
-    completed = (clinic <= today) & operational & ~non_standard
+    external = _true(F.col("referral_source").isin(*rules.external_sources))
+    deferred = _true(triage_to_clinic > rules.deferred_followup_days)
+    operational = _true(triage_to_clinic <= rules.deferred_followup_days)
+    future = _true(clinic > today) & operational & ~non_standard
+    completed = _true(clinic <= today) & operational & ~non_standard
     active = ~has_clinic & F.col("referral_source").isNotNull() & ~external
     chart = F.when(future, elapsed_days(ref, clinic)).otherwise(current)
     edges = [7 * (i + 1) for i in range(rules.wait_bucket_weeks)]
