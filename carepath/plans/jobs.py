@@ -276,3 +276,93 @@ def machine_capacity_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 def machine_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse(spark, tables_dir)
     return wh.publish("fact_rt_machine_capacity", wh.machine_capacity)
+
+
+# ------------------------------------------------------------------- quality
+
+_KEYED_FEEDS = ("booking_extract", "ecad_extract", "treatment_extract", "machine_extract")
+
+
+def _tables(spark, tables_dir, names):
+    wh = warehouse(spark, tables_dir)
+    return {n: wh.table(n) for n in names}
+
+
+def latest_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest report of every feed and its row count."""
+    from carepath.operators.quality import newest_report
+    from carepath.sources.tables import FEED_TABLES
+
+    return newest_report(_tables(spark, tables_dir, FEED_TABLES))
+
+
+def duplicate_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carepath.operators.quality import duplicate_keys, keyed_rows
+
+    names = ("booking_extract", "ecad_extract", "ct_extract", "treatment_extract", "machine_extract")
+    return duplicate_keys(keyed_rows(_tables(spark, tables_dir, names)))
+
+
+def top_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carepath.operators.quality import keyed_rows, top_keys
+
+    return top_keys(keyed_rows(_tables(spark, tables_dir, _KEYED_FEEDS)))
+
+
+def rejected_key_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carepath.operators.quality import keyed_rows, rejected_keys
+
+    wh = warehouse(spark, tables_dir)
+    return wh.quarantine("rejected_key_rows", rejected_keys(keyed_rows(_tables(spark, tables_dir, _KEYED_FEEDS))))
+
+
+def intake_date_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carepath.functions.dates import strict_ymd_timestamp
+    from carepath.operators.quality import quarantine
+
+    wh = warehouse(spark, tables_dir)
+    bad = quarantine(
+        wh.table("intake_extract"),
+        ["source_id", "extract_date"],
+        ["date_referred", "date_received", "date_triaged", "clinic_date"],
+        strict_ymd_timestamp,
+    )
+    return wh.quarantine("intake_date_quarantine", bad)
+
+
+def clinic_date_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carepath.functions.dates import day_first_timestamp
+    from carepath.operators.quality import quarantine
+
+    wh = warehouse(spark, tables_dir)
+    bad = quarantine(
+        wh.table("clinic_extract"),
+        ["source_file", "pas_number"],
+        ["booking_date", "appointment_date"],
+        day_first_timestamp,
+    )
+    return wh.quarantine("clinic_date_quarantine", bad)
+
+
+def reconcile_deletions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activities each ECAD or treatment report removed from its state."""
+    wh = warehouse(spark, tables_dir)
+    return wh.deletions()
+
+
+def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of every keyed load, per feed and report."""
+    return warehouse(spark, tables_dir).audit()
+
+
+# --------------------------------------------------------------- clinic loads
+
+
+def load_clinic_workbook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the workbook rows of the clinic exports to the clinic history."""
+    return warehouse(spark, tables_dir).clinic_history_table(".xlsx")
+
+
+def load_clinic_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the CSV rows of the clinic exports to the clinic history."""
+    return warehouse(spark, tables_dir).clinic_history_table(".csv")

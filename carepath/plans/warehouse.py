@@ -20,7 +20,7 @@ from carepath.plans.feeds import (
     BOOKING, CT, ECAD, INTAKE, MACHINE, TREATMENT, FeedSpec, clean_clinic_rows, load_feed,
     load_referrals,
 )
-from carepath.sources.state import VersionedTable, warehouse_root
+from carepath.sources.state import AppendOnlyTable, VersionedTable, warehouse_root
 from carepath.sources.tables import CLINIC_TABLE, ICD_RANGES_TABLE, read_table
 
 
@@ -81,10 +81,69 @@ class Warehouse:
     def intake_state(self) -> DataFrame:
         return self._keyed(INTAKE)
 
+    def clinic_history_table(self, suffix: str) -> DataFrame:
+        """Append the not yet consumed clinic files ending in ``suffix``.
+
+        Returns the whole history of that kind of file.  With no file of the
+        kind at all, a workbook run is skipped and a CSV run fails.
+        """
+        raw = self.table(CLINIC_TABLE)
+        files = raw.filter(F.col("source_file").endswith(suffix))
+        table = AppendOnlyTable(self.spark, f"{self.root}/clinic_history/{suffix.strip('.')}")
+        consumed = table.consumed_files()
+        new = files if consumed is None else files.join(consumed, "source_file", "left_anti")
+        arrived = new.groupBy("source_file").agg(F.max("file_time").alias("t")).orderBy("t", "source_file")
+        names = [r["source_file"] for r in arrived.collect()]
+        if names:
+            batch = self.run_ts.strftime("%Y%m%dT%H%M%S%f")
+            rows = clean_clinic_rows(new, suffix, tag_source=suffix == ".xlsx")
+            table.append(rows, batch, names)
+        history = table.read()
+        if history is None:
+            if suffix == ".csv":
+                raise FileNotFoundError("no clinic CSV export is present")
+            return clean_clinic_rows(raw.limit(0), suffix, tag_source=True)
+        return history
+
     @cached_property
     def clinic_history(self) -> DataFrame:
         """Workbook rows of the clinic history, tagged by sheet."""
-        return clean_clinic_rows(self.table(CLINIC_TABLE), ".xlsx", tag_source=True)
+        return self.clinic_history_table(".xlsx")
+
+    def quarantine(self, name: str, df: DataFrame) -> DataFrame:
+        """Write rows set aside by a check and return a reader of them."""
+        stamp = self.run_ts.strftime("%Y%m%dT%H%M%S%f")
+        path = f"{self.root}/quarantine/{name}/run={stamp}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def _side(self, feeds, name: str, columns) -> DataFrame:
+        out = None
+        for feed in feeds:
+            part = self.store(feed).read_side_table(name)
+            if part is None:
+                continue
+            part = part.select(*columns)
+            out = part if out is None else out.unionByName(part)
+        return out
+
+    def deletions(self) -> DataFrame:
+        """Activities removed by the reconciliation of each ECAD or treatment report."""
+        self.ecad_state, self.treatment_state
+        out = self._side(["ecad", "treatment"], "_deletions",
+                         ["feed", "extract_date", "activity_instance_id", "event_date"])
+        if out is None:
+            return self.spark.createDataFrame(
+                [], "feed string, extract_date date, activity_instance_id string, event_date timestamp_ntz"
+            )
+        return out
+
+    def audit(self) -> DataFrame:
+        """Counts of every keyed load, per feed and report."""
+        self.booking_state, self.ecad_state, self.treatment_state, self.machine_state
+        cols = ["feed", "extract_date", "rows_read", "rows_kept", "rows_inserted", "rows_updated",
+                "rows_deleted", "state_rows"]
+        return self._side(["booking", "ecad", "treatment", "machine_appointment"], "_audit", cols)
 
     @cached_property
     def icd_ranges(self) -> DataFrame:

@@ -102,3 +102,50 @@ class VersionedTable:
             return self.spark.read.parquet(f"{self.root}/{name}")
         except AnalysisException:
             return None
+
+
+_BATCH_LOG_SCHEMA = "batch string, path string, files array<string>, committed_at timestamp"
+
+
+class AppendOnlyTable:
+    """An append-only table written as one folder per batch plus a commit log.
+
+    Readers see only committed batches, so a batch that stopped half-way is
+    invisible and is rewritten in place by the retry.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_BATCH_LOG_SCHEMA).parquet(f"{self.root}/_log")
+        except AnalysisException:
+            return None
+
+    def consumed_files(self) -> DataFrame | None:
+        """One row per source file already appended."""
+        log = self._log()
+        if log is None:
+            return None
+        return log.select(F.explode("files").alias("source_file")).distinct()
+
+    def paths(self) -> list[str]:
+        log = self._log()
+        if log is None:
+            return []
+        return [r["path"] for r in log.select("path").distinct().orderBy("path").collect()]
+
+    def append(self, df: DataFrame, batch: str, files: list[str]) -> None:
+        path = f"{self.root}/batch={batch}"
+        df.write.mode("overwrite").parquet(path)
+        entry = self.spark.createDataFrame(
+            [(batch, path, files, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+            _BATCH_LOG_SCHEMA,
+        )
+        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+
+    def read(self) -> DataFrame | None:
+        paths = self.paths()
+        return self.spark.read.parquet(*paths) if paths else None
