@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from carepath.plans import oncology, radiotherapy
 from carepath.plans.radiotherapy import EPISODE_KEY
 from carepath.plans.warehouse import Warehouse
+from carepath.session import configure
 
 _warehouses: dict = {}
 
@@ -21,6 +22,7 @@ def warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     """The session's warehouse over ``tables_dir``."""
     key = (id(spark), tables_dir)
     if key not in _warehouses:
+        configure(spark)
         _warehouses[key] = Warehouse(spark, tables_dir)
     return _warehouses[key]
 

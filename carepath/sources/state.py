@@ -131,6 +131,10 @@ class AppendOnlyTable:
             return None
         return log.select(F.explode("files").alias("source_file")).distinct()
 
+    def has_batch(self, batch: str) -> bool:
+        log = self._log()
+        return log is not None and log.filter(F.col("batch") == batch).limit(1).count() > 0
+
     def paths(self) -> list[str]:
         log = self._log()
         if log is None:
