@@ -250,9 +250,11 @@ def load_feed(
             failed = bad[0]
             reports = reports.filter(F.col("extract_date") < F.lit(failed))
             new_raw = new_raw.filter(F.col("extract_date") < F.lit(failed))
+        dates = report_dates(reports)
     else:
         reports = guard_unique(reports, spec.key)
-    dates = report_dates(reports)
+        # Dedup keeps at least one row of every report with a usable key.
+        dates = report_dates(clean_rows(new_raw, spec).select("extract_date"))
     if not dates:
         state = prior if prior is not None else _empty_state(spark, raw, spec)
         if failed is not None:
