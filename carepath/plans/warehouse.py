@@ -9,6 +9,7 @@ starts from Parquet scans rather than from the whole load lineage.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -256,8 +257,19 @@ class Warehouse:
         out.createOrReplaceTempView(name)
         return out
 
+    STATES = (
+        "referral_state", "booking_state", "ecad_state", "ct_state", "treatment_state",
+        "machine_state", "intake_state", "clinic_history",
+    )
+
+    def load_all(self, parallel: int = 4) -> None:
+        """Load every feed; the loads are independent, so their jobs run side by side."""
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            list(pool.map(lambda name: getattr(self, name), self.STATES))
+
     def refresh(self) -> DataFrame:
         """Load every feed, rebuild the models and publish the facts."""
+        self.load_all()
         facts = {
             "fact_oncology_pathway": self.oncology_pathway,
             "fact_rt_pathway": self.rt_pathway,

@@ -44,9 +44,15 @@ def _code_tag() -> str:
 
 
 def warehouse_root(spark: SparkSession, tables_dir: str) -> str:
-    """Folder for the states and facts built from one set of extract tables."""
+    """Default folder for the states and facts built from one set of extract tables.
+
+    It is private to the Spark application, so concurrent applications never
+    write the same state.  A scheduled daily load that resumes across runs
+    passes its own stable ``root`` to the warehouse instead.
+    """
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/carepath/{_code_tag()}-{digest}"
+    app = spark.sparkContext.applicationId
+    return f"{checkpoint_root(spark)}/carepath/{_code_tag()}-{digest}/{app}"
 
 
 class VersionedTable:
