@@ -266,13 +266,10 @@ def load_feed(
     )
     replay.appearances.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        tag = dates[-1].isoformat()
-        store.append_side_table(f"_audit/v={tag}", _audit_frame(spark, spec, new_raw, replay, prior_rows))
+        side = {"_audit": _audit_frame(spark, spec, new_raw, replay, prior_rows)}
         if spec.delete is not None:
-            store.append_side_table(
-                f"_deletions/v={tag}", replay.deletions().withColumn("feed", F.lit(spec.table))
-            )
-        state = store.commit(replay.state, dates[-1])
+            side["_deletions"] = replay.deletions().withColumn("feed", F.lit(spec.table))
+        state = store.commit(replay.state, dates[-1], side)
     finally:
         replay.appearances.unpersist()
     log.info("%s: applied %d reports up to %s", spec.table, len(dates), dates[-1])

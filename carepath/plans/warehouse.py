@@ -9,6 +9,7 @@ starts from Parquet scans rather than from the whole load lineage.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
@@ -113,9 +114,8 @@ class Warehouse:
 
     def quarantine(self, name: str, df: DataFrame) -> DataFrame:
         """Write rows set aside by a check and return a reader of them."""
-        stamp = self.run_ts.strftime("%Y%m%dT%H%M%S%f")
-        path = f"{self.root}/quarantine/{name}/run={stamp}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{self.root}/quarantine/{name}/run={self._stamp()}"
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     def _side(self, feeds, name: str, columns) -> DataFrame:
@@ -244,15 +244,17 @@ class Warehouse:
         )
 
     # ------------------------------------------------------------- publish
+    def _stamp(self) -> str:
+        return f"{self.run_ts.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
+
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a fact table and return a reader of the new copy.
 
         Each run writes its own folder, so a reader of the previous copy is
         never overwritten under it.
         """
-        stamp = self.run_ts.strftime("%Y%m%dT%H%M%S%f")
-        path = f"{self.root}/facts/{name}/run={stamp}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{self.root}/facts/{name}/run={self._stamp()}"
+        df.write.mode("errorifexists").parquet(path)
         out = self.spark.read.parquet(path)
         out.createOrReplaceTempView(name)
         return out

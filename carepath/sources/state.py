@@ -1,10 +1,11 @@
 """Versioned state tables: immutable snapshots plus an append-only commit log.
 
-A load never overwrites the snapshot it reads.  It writes the new state to a
-fresh version folder and then appends one row to ``_log`` naming the last
-report applied.  A run that stops before the log row is written leaves the
-previous version current, so a restart applies the same reports again and
-overwrites the unfinished folder; a report recorded in the log is never
+A load never overwrites the snapshot it reads, nor any other folder.  It
+writes the new state, and side tables such as its audit, to fresh folders
+and then appends one row to ``_log`` naming the last report applied.  A run
+that stops before the log row is written leaves the previous version
+current; its unfinished folders are never read, and the restart applies the
+same reports again into new folders.  A report recorded in the log is never
 applied twice.
 """
 
@@ -13,12 +14,13 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_LOG_SCHEMA = "report_date date, path string, committed_at timestamp"
+_LOG_SCHEMA = "report_date date, path string, token string, committed_at timestamp"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -88,26 +90,36 @@ class VersionedTable:
         _, path = self.head()
         return None if path is None else self.spark.read.parquet(path)
 
-    def commit(self, df: DataFrame, report_date: dt.date) -> DataFrame:
-        """Write ``df`` as the version of ``report_date`` and record it."""
-        path = f"{self.root}/v={report_date.isoformat()}"
-        df.write.mode("overwrite").parquet(path)
+    def commit(self, df: DataFrame, report_date: dt.date, side: dict | None = None) -> DataFrame:
+        """Write ``df`` as the version of ``report_date``, with side tables such
+        as its audit, and record it.  Every write goes to a new folder."""
+        token = f"{report_date.isoformat()}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/v={token}"
+        for name, part in (side or {}).items():
+            part.write.mode("errorifexists").parquet(f"{self.root}/{name}/v={token}")
+        df.write.mode("errorifexists").parquet(path)
         entry = self.spark.createDataFrame(
-            [(report_date, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+            [(report_date, path, token, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
             _LOG_SCHEMA,
         )
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
         return self.spark.read.parquet(path)
 
-    def append_side_table(self, name: str, df: DataFrame) -> None:
-        """Append rows to a table kept beside the versions, such as an audit."""
-        df.write.mode("append").parquet(f"{self.root}/{name}")
-
     def read_side_table(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{name}")
-        except AnalysisException:
+        """Rows of a side table written with committed versions only."""
+        log = self._read_log()
+        if log is None:
             return None
+        tokens = [r[0] for r in log.select("token").distinct().orderBy("token").collect()]
+        paths = [f"{self.root}/{name}/v={t}" for t in tokens]
+        existing = []
+        for p in paths:
+            try:
+                self.spark.read.parquet(p).schema
+                existing.append(p)
+            except AnalysisException:
+                continue
+        return self.spark.read.parquet(*existing) if existing else None
 
 
 _BATCH_LOG_SCHEMA = "batch string, path string, files array<string>, committed_at timestamp"
@@ -148,8 +160,8 @@ class AppendOnlyTable:
         return [r["path"] for r in log.select("path").distinct().orderBy("path").collect()]
 
     def append(self, df: DataFrame, batch: str, files: list[str]) -> None:
-        path = f"{self.root}/batch={batch}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{self.root}/batch={batch}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(path)
         entry = self.spark.createDataFrame(
             [(batch, path, files, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
             _BATCH_LOG_SCHEMA,
