@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.llm.compression import score_documents
 from carepath.llm.contamination import benchmark_overlap
+from carepath.llm.fingerprints import compare_with_edits
+from carepath.llm.html import extract_main_text, train_page_model
 from carepath.llm.jaccard import similar_documents
 from carepath.llm.languages import detect_languages, train_language_model
 from carepath.llm.lines import drop_repeated_lines
+from carepath.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from carepath.llm.storage import new_folder
+from carepath.llm.tokens import ids_crc32, read_token_shards, write_token_shards
+from carepath.llm.warc import read_archives, write_archives
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -54,3 +62,41 @@ def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     documents = spark.read.parquet(f"{tables}/documents.parquet")
     scored = score_documents(documents, documents.where(~in_fold(7, 2)))
     return scored.select("doc_id", in_fold(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def document_tokens(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Place, length and checksum of each document in shards of token ids.
+
+    ``tokenizers`` is the folder of tokenizer files; by default TOKENIZER_DIR names it.
+    """
+    folder = new_folder(spark, "token-shards")
+    tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    write_token_shards(spark.read.parquet(f"{tables}/documents.parquet"), folder, tokenizer, end_id=0)
+    return read_token_shards(spark, folder).mapInArrow(ids_crc32, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprints of each document and of an edited copy, and how alike they and the next document's are."""
+    found = compare_with_edits(spark.read.parquet(f"{tables}/documents.parquet"))
+    return found.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(f"{tables}/pages.parquet").select("page_id", "url", "html")
+    return extract_main_text(pages, train_page_model()).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """All web pages, written to web archives and read back."""
+    folder = new_folder(spark, "archives")
+    index = write_archives(spark.read.parquet(f"{tables}/pages.parquet"), folder, date="2024-01-01T00:00:00Z")
+    return read_archives(index, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_pieces(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Piece ids of every document, and the checksum of the text they decode to."""
+    model = PieceModel.read(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = encode_pieces(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text"), model)
+    decoded = decode_pieces(encoded, model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.sha2(F.encode("text", "UTF-8"), 256).alias("text_sha256"))
