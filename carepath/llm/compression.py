@@ -218,7 +218,7 @@ def _contexts(grams: DataFrame, depth: int, least: float) -> tuple[np.ndarray, n
     found = found.agg(F.sum("n").alias("n"), F.collect_list(F.struct(F.col("key").bitwiseAND(F.lit(SYMBOLS - 1)).alias("symbol"), "n")).alias("next"))
     found = found.where((F.col("n") >= least) | F.lit(depth == 0)).select("context", F.inline("next")).toArrow()
     keys, row = np.unique(found["context"].to_numpy(), return_inverse=True)
-    counts = np.zeros((max(len(keys), depth == 0), SYMBOLS))
+    counts = np.zeros((len(keys) or int(depth == 0), SYMBOLS))
     counts[row, found["symbol"].to_numpy()] = found["n"].to_numpy()
     return keys if len(keys) or depth else np.zeros(1, np.int64), counts
 

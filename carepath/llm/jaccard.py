@@ -120,7 +120,7 @@ def _sign(size: int, percent: int, buckets: int):
         runs = np.flatnonzero((np.diff(whose, prepend=-1) != 0) | (np.diff(bucket, prepend=-1) != 0))
         counts = np.diff(np.append(runs, len(found))).astype(np.uint32)
         rows = np.flatnonzero(np.diff(bucket, prepend=-1))
-        ends = np.append(rows[1:], len(found))
+        ends = np.append(rows, len(found))[1:]
         columns = [
             bucket[rows],
             [found[a:b].tobytes() for a, b in zip(rows, ends, strict=True)],
