@@ -33,15 +33,18 @@ def cut_repeated_lines(spark: SparkSession, documents: DataFrame, tables: str) -
 
 
 def keep_one_of_similar(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
+    """One document of each group that shares four fifths of its five-word shingles.
+
+    Rows that share a doc_id count as one document, and rows without one stay.
+    """
     groups = similar_documents(documents, percent=80, shingle_words=5)
-    return documents.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return documents.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """Documents without a passage of ten words from the benchmark."""
     overlap = benchmark_overlap(documents, spark.read.parquet(f"{tables}/benchmark.parquet"), window_words=10)
-    return documents.join(overlap.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti")
+    return documents.join(overlap.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
 
 
 def encode_texts(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
