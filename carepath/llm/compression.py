@@ -119,7 +119,7 @@ def _estimates(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     whole sequence of decisions."""
     zeros, ones = [], []
     for level in range(BITS):
-        parts = symbols.reshape(*symbols.shape[:-1], 1 << level, 2, -1).sum(-1)
+        parts = symbols.reshape(*symbols.shape[:-1], 1 << level, 2, SYMBOLS >> (level + 1)).sum(-1)
         zeros.append(parts[..., 0])
         ones.append(parts[..., 1])
     zero, one = np.concatenate(zeros, -1), np.concatenate(ones, -1)
@@ -136,7 +136,7 @@ def _symbol_logs(ones: np.ndarray) -> np.ndarray:
     at = 0
     for level in range(BITS):
         one = ones[..., at : at + (1 << level)]
-        total = (total[..., None] + np.log10(np.stack([1 - one, one], -1))).reshape(*ones.shape[:-1], -1)
+        total = (total[..., None] + np.log10(np.stack([1 - one, one], -1))).reshape(*ones.shape[:-1], 2 << level)
         at += 1 << level
     return total
 
