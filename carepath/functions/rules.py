@@ -38,6 +38,10 @@ def bucketize(value: Column, edges: Sequence[float], labels: Sequence[str]):
 
 
 def safe_percent(n: Column, d: Column) -> Column:
-    """``n / max(d, 1) * 100`` rounded to one decimal, half away from zero."""
-    ratio = n.cast("decimal(38,12)") / F.greatest(d, F.lit(1)).cast("decimal(38,12)")
-    return F.round(ratio * F.lit(100), 1).cast("double")
+    """``n / max(d, 1) * 100`` of two times in minutes, rounded to one decimal, half away from zero.
+
+    Computed in whole microseconds, so the value is rounded once.
+    """
+    part, whole = (F.round(c * F.lit(60_000_000)).cast("bigint") for c in (n, F.greatest(d, F.lit(1))))
+    tenths = F.call_function("div", F.abs(part) * F.lit(2000) + whole, whole * F.lit(2))
+    return F.signum(part) * tenths / F.lit(10.0)

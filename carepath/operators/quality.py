@@ -21,13 +21,12 @@ def newest_report(feeds: Mapping[str, DataFrame]) -> DataFrame:
     for name, df in feeds.items():
         per_day = df.groupBy("extract_date").agg(F.count(F.lit(1)).alias("rows"))
         best = per_day.agg(F.max(F.struct("extract_date", "rows")).alias("b"))
+        # A filter runs whichever columns are read.
+        best = best.filter(F.when(F.col("b").isNull(), F.raise_error(F.lit(f"feed {name} has no report"))).isNull())
         parts.append(
             best.select(
                 F.lit(name).alias("feed"),
-                F.coalesce(
-                    F.col("b.extract_date"),
-                    F.raise_error(F.lit(f"feed {name} has no report")).cast("date"),
-                ).alias("extract_date"),
+                F.col("b.extract_date").alias("extract_date"),
                 F.col("b.rows").cast("bigint").alias("rows"),
             )
         )

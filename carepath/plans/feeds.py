@@ -269,7 +269,8 @@ def load_feed(
         side = {"_audit": _audit_frame(spark, spec, new_raw, replay, prior_rows)}
         if spec.delete is not None:
             side["_deletions"] = replay.deletions().withColumn("feed", F.lit(spec.table))
-        state = store.commit(replay.state, dates[-1], side)
+        # A last report without a usable key is applied too, or the next run would log it again.
+        state = store.commit(replay.state, report_dates(new_raw.select("extract_date"))[-1], side)
     finally:
         replay.appearances.unpersist()
     log.info("%s: applied %d reports up to %s", spec.table, len(dates), dates[-1])

@@ -1,8 +1,8 @@
 """Runnable jobs: each takes a session and the folder of extract tables and
 returns the DataFrame it builds.  They are what a scheduler or notebook calls.
 
-Jobs over one folder share a :class:`~carepath.plans.warehouse.Warehouse`,
-so the feed states are loaded (or found committed) once per session.
+Each call merges the reports that arrived since the last one into the feed
+states; reports that are applied already are not read again.
 """
 
 from __future__ import annotations
@@ -15,24 +15,20 @@ from carepath.plans.radiotherapy import EPISODE_KEY
 from carepath.plans.warehouse import Warehouse
 from carepath.session import configure
 
-_warehouses: dict = {}
-
-
-def warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """The session's warehouse over ``tables_dir``."""
-    key = (id(spark), tables_dir)
-    if key not in _warehouses:
-        configure(spark)
-        _warehouses[key] = Warehouse(spark, tables_dir)
-    return _warehouses[key]
+def warehouse(spark: SparkSession, tables_dir: str, **options) -> Warehouse:
+    """A new run over ``tables_dir``; ``options`` are those of the warehouse, such as ``as_of`` or ``root``."""
+    return Warehouse(configure(spark), tables_dir, **options)
 
 
 # ------------------------------------------------------------------- refresh
 
 
-def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load all feeds, rebuild every model and publish the facts."""
-    return warehouse(spark, tables_dir).refresh()
+def daily_refresh(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """Load all feeds, rebuild every model and publish the facts.
+
+    ``as_of`` sets the reporting date and ``root`` the folder of states and facts.
+    """
+    return warehouse(spark, tables_dir, **options).refresh()
 
 
 # --------------------------------------------------------------------- loads
@@ -116,8 +112,10 @@ def oncology_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predicted_rt_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upcoming clinical clinics, as the view ``fact_predicted_rt_demand`` over the oncology fact."""
     wh = warehouse(spark, tables_dir)
-    return oncology.predicted_rt_demand(wh.oncology_first_clinic, wh.as_of, wh.rules)
+    fact = wh.publish("fact_oncology_pathway", wh.oncology_pathway).select(*oncology.FIRST_CLINIC_COLUMNS)
+    return wh.view("fact_predicted_rt_demand", oncology.predicted_rt_demand(fact, wh.as_of, wh.rules))
 
 
 def oncology_pathway_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,7 +259,9 @@ def rt_pathway(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def full_pathway(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return radiotherapy.full_pathway(rt_pathway(spark, tables_dir))
+    """The RT pathways in analysis, as the view ``fact_full_pathway`` over the RT fact."""
+    wh = warehouse(spark, tables_dir)
+    return wh.view("fact_full_pathway", radiotherapy.full_pathway(wh.publish("fact_rt_pathway", wh.rt_pathway)))
 
 
 # ------------------------------------------------------------------ capacity

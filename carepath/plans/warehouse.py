@@ -248,16 +248,22 @@ class Warehouse:
         return f"{self.run_ts.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace a fact table and return a reader of the new copy.
+        """Replace a fact and return a reader of the new copy.
 
-        Each run writes its own folder, so a reader of the previous copy is
-        never overwritten under it.
+        The copy is written to a folder of its own and then recorded as the
+        current one, so readers of the previous copy aren't disturbed.
         """
-        path = f"{self.root}/facts/{name}/run={self._stamp()}"
-        df.write.mode("errorifexists").parquet(path)
-        out = self.spark.read.parquet(path)
-        out.createOrReplaceTempView(name)
-        return out
+        facts = VersionedTable(self.spark, f"{self.root}/facts/{name}")
+        return self.view(name, facts.commit(df, self.run_ts.date()))
+
+    def fact(self, name: str) -> DataFrame | None:
+        """The current copy of a published fact, whichever run wrote it."""
+        return VersionedTable(self.spark, f"{self.root}/facts/{name}").read()
+
+    def view(self, name: str, df: DataFrame) -> DataFrame:
+        """Register ``df`` under ``name`` for SQL in this session."""
+        df.createOrReplaceTempView(name)
+        return df
 
     STATES = (
         "referral_state", "booking_state", "ecad_state", "ct_state", "treatment_state",
@@ -286,7 +292,7 @@ class Warehouse:
             "fact_full_pathway": radiotherapy.full_pathway(rt),
         }
         for name, df in views.items():
-            df.createOrReplaceTempView(name)
+            self.view(name, df)
         summary = None
         for name, df in {**published, **views}.items():
             part = df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(

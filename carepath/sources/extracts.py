@@ -151,7 +151,9 @@ def newest_file(
     spark: SparkSession, folder: str, prefix: str, suffix: str, required: bool = True
 ) -> str | None:
     """Path of the newest export under ``folder`` whose name starts with
-    ``prefix`` and ends with ``suffix`` (latest modification, then path)."""
+    ``prefix`` and ends with ``suffix`` (latest modification, then path).
+
+    An export is a file, or a folder of that name with its parts."""
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
@@ -160,11 +162,10 @@ def newest_file(
     )
     name = F.regexp_extract(F.col("path"), r"([^/]+)$", 1)
     parent = F.regexp_extract(F.col("path"), r"([^/]+)/[^/]+$", 1)
-    matches = (
-        (name.startswith(prefix) & name.endswith(suffix))
-        | (parent.startswith(prefix) & parent.endswith(suffix) & name.endswith(suffix))
-    )
-    best = listing.filter(matches).orderBy(F.desc("modificationTime"), F.desc("path")).limit(1).collect()
+    is_part = parent.startswith(prefix) & parent.endswith(suffix) & name.endswith(suffix)
+    matches = (name.startswith(prefix) & name.endswith(suffix)) | is_part
+    export = F.when(is_part, F.regexp_replace("path", "/[^/]+$", "")).otherwise(F.col("path"))
+    best = listing.filter(matches).withColumn("path", export).orderBy(F.desc("modificationTime"), F.desc("path")).limit(1).collect()
     if not best:
         if required:
             raise FileNotFoundError(f"no {prefix}*{suffix} export in {folder}")

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -33,28 +32,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def _code_tag() -> str:
-    """Digest of the package sources, so states written by other code are not reused."""
-    h = hashlib.sha1()
-    base = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    for folder, _, files in sorted(os.walk(base)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as fh:
-                    h.update(fh.read())
-    return h.hexdigest()[:10]
+#: Raise this when a load writes other states than before; the next run then starts from empty ones.
+STATE_VERSION = 1
 
 
 def warehouse_root(spark: SparkSession, tables_dir: str) -> str:
     """Default folder for the states and facts built from one set of extract tables.
 
-    It is private to the Spark application, so concurrent applications never
-    write the same state.  A scheduled daily load that resumes across runs
-    passes its own stable ``root`` to the warehouse instead.
+    Every run over the same tables finds it, so a load goes on after the last
+    report that any run applied.  One run at a time may write to it.
     """
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    app = spark.sparkContext.applicationId
-    return f"{checkpoint_root(spark)}/carepath/{_code_tag()}-{digest}/{app}"
+    return f"{checkpoint_root(spark)}/carepath/v{STATE_VERSION}-{digest}"
 
 
 class VersionedTable:
