@@ -14,10 +14,32 @@ from carepath.plans import oncology, radiotherapy
 from carepath.plans.radiotherapy import EPISODE_KEY
 from carepath.plans.warehouse import Warehouse
 from carepath.session import configure
+from carepath.sources.tables import CLINIC_TABLE, FEED_TABLES
+
+_runs: dict = {}
+
+
+def _arrived(spark: SparkSession, tables_dir: str) -> tuple:
+    """Number, size and latest change of the extract files; their content isn't read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    files = files.load([f"{tables_dir}/{t}.parquet" for t in (*FEED_TABLES, CLINIC_TABLE)])
+    return tuple(files.agg(F.count("path"), F.sum("length"), F.max("modificationTime")).first())
+
 
 def warehouse(spark: SparkSession, tables_dir: str, **options) -> Warehouse:
-    """A new run over ``tables_dir``; ``options`` are those of the warehouse, such as ``as_of`` or ``root``."""
-    return Warehouse(configure(spark), tables_dir, **options)
+    """The run over ``tables_dir`` that has all extracts which are there now.
+
+    Jobs of one session share it until an extract changes.  With ``options``,
+    those of the warehouse such as ``as_of`` or ``root``, it is always a new run.
+    """
+    configure(spark)
+    if options:
+        return Warehouse(spark, tables_dir, **options)
+    key = (spark.sparkContext.applicationId, tables_dir)
+    arrived = _arrived(spark, tables_dir)
+    if key not in _runs or _runs[key][0] != arrived:
+        _runs[key] = arrived, Warehouse(spark, tables_dir)
+    return _runs[key][1]
 
 
 # ------------------------------------------------------------------- refresh
@@ -28,6 +50,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
 
     ``as_of`` sets the reporting date and ``root`` the folder of states and facts.
     """
+    _runs.pop((spark.sparkContext.applicationId, tables_dir), None)
     return warehouse(spark, tables_dir, **options).refresh()
 
 
