@@ -8,12 +8,13 @@ neighbouring sub-parts a set has one signature, the hash of what it holds
 there.  Two linked sets then agree in at least one signature of their common
 band.
 
-Candidates that share a signature are compared exactly.  Sets that share one
-are all put in the block of its first member, which keeps a family of near
-copies in one block however many signatures it shares.  Large blocks are cut
-into chunks and the chunks compared two by two, so no task holds more than two
-chunks.  A block returns only links that join parts not yet joined, never all
-pairs.
+Sets that share a signature are all put in the block of its first member, which
+keeps a family of near copies in one block however many signatures it shares.
+Large blocks are cut into chunks and the chunks compared two by two, so no task
+holds more than two chunks.  Blocks are compared twice.  First by sketches of a
+few bits per shingle, which prove most sets of common passages too far apart;
+then what is left exactly, by whole texts.  A block returns only links that join
+parts not yet joined, never all pairs.
 """
 
 from __future__ import annotations
@@ -49,6 +50,41 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0]) if len(shingles) else 0
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether each part of the shingle domain holds an odd number of the set's shingles.
+
+    Two sets differ in one shingle at least for each bit that their sketches
+    differ in.  A set has two to four times as many bits as shingles, 64 at least.
+    """
+    bits = max(64, 2 << (len(shingles) - 1).bit_length()) if len(shingles) else 64
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
+
+
+def may_link(sketches: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each set, the index of the first set that leads to it by links that the sketches allow."""
+    label = np.arange(len(sizes))
+    widths = np.array([len(s) for s in sketches])
+    pairs = [np.zeros((0, 2), np.int64)]
+    for width in np.unique(widths):
+        # The larger of two linked sets may have a wider sketch, which is folded.
+        near = np.flatnonzero((widths >= width) & (percent * widths < 200 * width))
+        folded = np.stack([np.bitwise_xor.reduce(sketches[i].reshape(-1, width)) for i in near])
+        for at in np.flatnonzero(widths[near] == width):
+            apart = np.bitwise_count(folded ^ folded[at]).sum(1, dtype=np.int64)
+            able = near[(100 + percent) * apart <= (100 - percent) * (sizes[near] + sizes[near[at]])]
+            pairs.append(np.stack([np.full(len(able), near[at]), able], 1))
+    a, b = np.concatenate(pairs).T
+    while True:
+        new = label.copy()
+        np.minimum.at(new, a, label[b])
+        np.minimum.at(new, b, label[a])
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new
+
+
 def signatures(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of non-empty sets, and the index of the set that each is of.
 
@@ -92,14 +128,13 @@ def signatures(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nda
 
 
 def _describe(size: int):
-    """Per document: the size of its set, and the set's key."""
+    """Per document: the size of its set, the set's key, and its sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            facts = [(len(s), set_key(s)) for s in shingle_sets(batch["text"], size)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(pa.array([f[i] for f in facts], pa.int64()) for i in (0, 1))], ["doc_id", "n_shingles", "node"]
-            )
+            facts = [(len(s), set_key(s), sketch(s).tobytes()) for s in shingle_sets(batch["text"], size)]
+            columns = [pa.array([f[i] for f in facts], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "n_shingles", "node", "sketch"])
 
     return run
 
@@ -178,6 +213,25 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["leader", "node"])
 
 
+def _sift(percent: int):
+    """The sets of each block that may have a link in it.
+
+    A block of one chunk falls into parts that no link can join; each is named
+    after its first set, so that parts found in several blocks are one.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in grouped(batches, ["leader", "low", "high"]):
+            nodes, first = np.unique(table["node"].to_numpy(), return_index=True)
+            sketches = [np.frombuffer(table["sketch"][int(i)].as_buffer(), np.uint64) for i in first]
+            label = may_link(sketches, table["n_shingles"].to_numpy()[first], percent)
+            kept = np.bincount(label, minlength=len(label))[label] > 1
+            leaders = nodes[label] if table["chunks"][0].as_py() == 1 else np.full(len(nodes), table["leader"][0].as_py())
+            yield pa.RecordBatch.from_arrays([pa.array(leaders[kept]), pa.array(nodes[kept])], ["leader", "node"])
+
+    return run
+
+
 def links_among(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the index of the first set that links lead to from it."""
     sizes = np.array([len(s) for s in sets])
@@ -220,6 +274,16 @@ def _compare(size: int, percent: int):
     return run
 
 
+def _units(shared: DataFrame) -> DataFrame:
+    """The members of each block, once per pair of chunks that they are compared in."""
+    shared = shared.where("leader <> node")
+    blocks = shared.groupBy("leader").agg(F.ceil((F.count(F.lit(1)) + 1) / CHUNK).cast("int").alias("chunks"))
+    members = shared.join(blocks, "leader").union(blocks.select("leader", F.col("leader").alias("node"), "chunks"))
+    chunk = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
+    units = members.withColumn("own", chunk).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    return units.select("leader", "node", "chunks", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+
 def similar_documents(documents: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """Groups of documents that chains of similar pairs connect.
 
@@ -235,7 +299,7 @@ def similar_documents(documents: DataFrame, percent: int = 80, shingle_words: in
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", "text")
-    described = written(texts.mapInArrow(_describe(shingle_words), "doc_id long, n_shingles long, node long"), "shingle-sets")
+    described = written(texts.mapInArrow(_describe(shingle_words), "doc_id long, n_shingles long, node long, sketch binary"), "shingle-sets")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared = (
         texts.select("text")
@@ -246,18 +310,19 @@ def similar_documents(documents: DataFrame, percent: int = 80, shingle_words: in
         .distinct()
     )
     shared = written(shared, "candidates")
-    blocks = shared.groupBy("leader").agg(F.ceil((F.count(F.lit(1)) + 1) / CHUNK).cast("int").alias("chunks"))
-    members = shared.join(blocks, "leader").union(blocks.select("leader", F.col("leader").alias("node"), "chunks"))
-    chunk = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
-    units = members.withColumn("own", chunk).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    units = units.select("leader", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    unit = ["leader", "low", "high"]
+    sets = described.where("n_shingles > 0").select("node", "n_shingles", "sketch").dropDuplicates(["node"])
+    near = _units(shared).join(sets, "node").repartition(*unit).sortWithinPartitions(*unit)
+    near = near.select(*unit, "chunks", "node", "n_shingles", "sketch").mapInArrow(_sift(percent), "leader long, node long")
+    near = written(near.distinct(), "near-sets")
     first = described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     links = (
-        units.join(first, "node")
+        _units(near)
+        .join(first, "node")
         .join(texts, "doc_id")
-        .select("leader", "low", "high", "text")
-        .repartition("leader", "low", "high")
-        .sortWithinPartitions("leader", "low", "high")
+        .select(*unit, "text")
+        .repartition(*unit)
+        .sortWithinPartitions(*unit)
         .mapInArrow(_compare(shingle_words, percent), "a long, b long")
     )
     joined = connected_components(links)
