@@ -267,73 +267,69 @@ def oncology_pathway_legacy(first: DataFrame, as_of: dt.date, run_ts: dt.datetim
                             rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The superseded oncology fact, kept for comparison with the current one.
 
-    Differences from :func:`oncology_pathway`: referrals marked 'Duplicate'
-    are dropped; a clinic wait is operational at up to 84 days whatever
-    ``no_opa`` says; triage days are not floored; a referral with no source
-    is not active; the weekly buckets run on a chart wait that counts elapsed
-    days to a future clinic; and the 30-day flags compare dates only.
+    Differences from :func:`oncology_pathway`: referrals marked 'Duplicate' are
+    dropped; a clinic is operational at up to 84 days from its booking,
+    whatever ``no_opa`` says; triage days are not floored; a referral with no
+    source is not active; the weekly buckets run on a chart wait that counts
+    elapsed days to a future clinic; groups look at dates only, not at
+    ``no_opa``; and the 30-day flags test nothing but their own date.
     """
     today = midnight(as_of)
-    today_date = F.lit(as_of).cast("date")
     df = first.filter(F.coalesce(F.col("no_opa"), F.lit("")) != "Duplicate")
     ref, book, clinic = F.col("referral_date"), F.col("first_booking_date"), F.col("first_clinic_date")
     recv = F.coalesce(F.col("date_received"), ref)
     triage_to_clinic = calendar_days(book, clinic)
     to_clinic = calendar_days(ref, clinic)
-    current = F.when(clinic.isNotNull(), to_clinic).otherwise(calendar_days(ref, today))
-    has_clinic = clinic.isNotNull()
-    non_standard = F.col("no_opa").isNotNull()
-    external = _true(F.col("referral_source").isin(*rules.external_sources))
-    deferred = _true(triage_to_clinic > rules.deferred_followup_days)
-    operational = _true(triage_to_clinic <= rules.deferred_followup_days)
-    future = _true(clinic > today) & operational & ~non_standard
-    completed = _true(clinic <= today) & operational & ~non_standard
-    active = ~has_clinic & F.col("referral_source").isNotNull() & ~external
-    chart = F.when(future, elapsed_days(ref, clinic)).otherwise(current)
+    current = F.coalesce(to_clinic, calendar_days(ref, today))
+    included = is_blank(F.col("no_opa"))
+    external = F.col("referral_source").isin(*rules.external_sources)
+    deferred = triage_to_clinic > rules.deferred_followup_days
+    operational = triage_to_clinic <= rules.deferred_followup_days
+    future = clinic > today
+    recent = today - _days(rules.recent_activity_days)
     edges = [7 * (i + 1) for i in range(rules.wait_bucket_weeks)]
     labels = [f"{i}-{i + 1} Weeks" for i in range(rules.wait_bucket_weeks)] + [
         f"{rules.wait_bucket_weeks}+ Weeks"
     ]
     bucket, bucket_sort = bucketize(F.col("wait_days_for_chart"), edges, labels)
-    recent = F.date_sub(today_date, rules.recent_activity_days)
     out = df.withColumns(
         {
-            "has_clinic": flag(has_clinic),
-            "non_standard_pathway_flag": flag(non_standard),
+            "referral_month": month_start(ref),
+            "referral_week": week_start(ref),
+            "booking_week_commencing": week_start(book),
+            "clinic_week_commencing": week_start(clinic),
             "days_referral_to_received": calendar_days(ref, recv),
             "days_received_to_triage": calendar_days(recv, book),
             "days_triage_to_clinic": triage_to_clinic,
             "days_to_clinic": to_clinic,
             "current_wait_days": current,
-            "wait_days_for_chart": chart,
-            "referral_month": month_start(ref),
-            "referral_week": week_start(ref),
+            "wait_days_for_chart": F.when(future, elapsed_days(ref, clinic)).otherwise(current),
+            "future_booked_wait_days": F.when(future & operational & included, to_clinic),
+            "has_clinic": flag(clinic.isNotNull()),
+            "non_standard_pathway_flag": flag(F.col("no_opa").isNotNull()),
+            "include_in_operational_reporting_flag": flag(included),
             "external_provider_flag": flag(external),
-            "deferred_followup_flag": flag(deferred),
+            "active_referral_flag": flag(clinic.isNull() & included & ~external),
             "operational_clinic_wait_flag": flag(operational),
-            "active_referral_flag": flag(active),
-            "completed_operational_clinic_flag": flag(completed),
-            "future_operational_clinic_flag": flag(future),
+            "completed_operational_clinic_flag": flag((clinic <= today) & operational & included),
+            "last_30_day_booking_flag": flag(book > recent),
+            "last_30_day_clinic_flag": flag(clinic >= recent),
             "patient_group": classify(
                 [
                     (deferred, "Deferred Follow-up"),
                     (future, "Future Booked"),
-                    (completed, "Historic"),
+                    (clinic.isNotNull(), "Historic"),
                     (external, "External Provider"),
                 ],
                 "Waiting",
             ),
             "patient_group_sort": classify(
-                [(~has_clinic, 1), (future, 2), (deferred, 3), (completed, 4)], 99
+                [(clinic.isNull(), 1), (future & operational, 2), (deferred, 3)], 4
             ),
             "clinic_rag": classify(
                 [(current <= rules.rag_green_days, "GREEN"), (current <= rules.rag_amber_days, "AMBER")],
                 "RED",
             ),
-            "last_30_day_booking_flag": flag(book.cast("date") > recent),
-            "last_30_day_clinic_flag": flag((clinic.cast("date") >= recent) & completed),
-            "booking_week_commencing": week_start(book),
-            "clinic_week_commencing": week_start(clinic),
             "load_timestamp": F.lit(run_ts).cast("timestamp"),
         }
     )

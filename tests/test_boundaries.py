@@ -260,3 +260,38 @@ def test_diagnosis_groups(spark):
     got = {r.diagnosis_icd10: r.tumour_group for r in out.collect()}
     assert got == {"c50.9": "Breast", "C25.0": "Pancreas", "D05.1": "Breast (DCIS)", "C63.2": "Other malignant",
                    "Z51": "Unmapped", None: "Missing ICD"}
+
+
+def test_superseded_oncology_fact(spark):
+    """One made-up referral per rule in which the superseded fact differs; the day is 2024-06-01."""
+    rows = [
+        # r_number, source, no_opa, booking, clinic
+        ("duplicate", "GP", "Duplicate", None, None),
+        ("waiting", "GP", " ", None, None),
+        ("no source", None, None, None, None),
+        ("external", "SRH", None, None, None),
+        ("marked", "GP", "Inpatient", "2024-05-02 09:00", "2024-05-02 08:00"),
+        ("external seen", "SRH", None, "2024-05-01 09:00", "2024-05-20 09:00"),
+        ("marked future", "GP", "Inpatient", "2024-05-02 00:00", "2024-06-10 08:00"),
+        ("future", "GP", None, "2024-05-03 09:00", "2024-06-10 08:00"),
+        ("late future", "GP", None, "2024-05-03 09:00", "2024-09-10 08:00"),
+    ]
+    cols = {"r_number": 0, "referral_source": 1, "no_opa": 2}
+    first = spark.createDataFrame(
+        [(*(r[i] for i in cols.values()), ts("2024-05-01 09:00"), None, *(ts(t) if t else None for t in r[3:])) for r in rows],
+        ", ".join(f"{c} string" for c in cols)
+        + ", referral_date timestamp_ntz, date_received timestamp_ntz, first_booking_date timestamp_ntz, first_clinic_date timestamp_ntz",
+    )
+    names = ["patient_group", "patient_group_sort", "active_referral_flag", "completed_operational_clinic_flag",
+             "last_30_day_booking_flag", "last_30_day_clinic_flag", "wait_days_for_chart", "future_booked_wait_days"]
+    out = oncology.oncology_pathway_legacy(first, AS_OF, T(2024, 6, 1))
+    assert {r.r_number: tuple(r[n] for n in names) for r in out.collect()} == {
+        "waiting": ("Waiting", 1, 1, 0, 0, 0, 31, None),
+        "no source": ("Waiting", 1, 0, 0, 0, 0, 31, None),
+        "external": ("External Provider", 1, 0, 0, 0, 0, 31, None),
+        "marked": ("Historic", 4, 0, 0, 1, 1, 1, None),
+        "external seen": ("Historic", 4, 0, 1, 0, 1, 19, None),
+        "marked future": ("Future Booked", 2, 0, 0, 0, 1, 39, None),
+        "future": ("Future Booked", 2, 0, 0, 1, 1, 39, 40),
+        "late future": ("Deferred Follow-up", 3, 0, 0, 1, 1, 131, None),
+    }
