@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.plans import oncology, radiotherapy
+from carepath.plans import oncology, patients, radiotherapy
 from carepath.plans.radiotherapy import EPISODE_KEY
 from carepath.plans.warehouse import Warehouse
 from carepath.session import configure
@@ -228,6 +228,11 @@ def cwt_standards(spark: SparkSession, tables_dir: str) -> DataFrame:
     ])
 
 
+def treatment_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly report of treated episodes against the waiting-time standards."""
+    return radiotherapy.treatment_performance(warehouse(spark, tables_dir).episode_measures)
+
+
 def rt_62_day_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _episode_cols(spark, tables_dir, [
         "days_to_62_breach", "currently_breaching_62_flag", "overdue_62_day",
@@ -303,6 +308,16 @@ def machine_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.publish("fact_rt_machine_capacity", wh.machine_capacity)
 
 
+# ------------------------------------------------------------------ patients
+
+
+def patient_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The patient that each identifier of the patient feeds belongs to."""
+    wh = warehouse(spark, tables_dir)
+    names = [t for t in FEED_TABLES if t != "machine_extract"]
+    return patients.patient_index(wh.table(t) for t in (*names, CLINIC_TABLE))
+
+
 # ------------------------------------------------------------------- quality
 
 _KEYED_FEEDS = ("booking_extract", "ecad_extract", "treatment_extract", "machine_extract")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepath.config import DEFAULT_RULES, Rules
-from carepath.functions.dates import elapsed_days, guarded_days, midnight, week_start
+from carepath.functions.dates import elapsed_days, guarded_days, midnight, month_start, week_start
 from carepath.functions.rules import classify, flag
 from carepath.functions.text import code_prefix, pathway_id
 from carepath.operators.dedup import asc, desc, first_per_key
@@ -304,6 +304,28 @@ def episode_measures(base: DataFrame, as_of: dt.date, rules: Rules = DEFAULT_RUL
     )
 
 
+def treatment_performance(measures: DataFrame) -> DataFrame:
+    """Treated episodes per month and tumour group, and how many met the waiting-time standards.
+
+    The 62-day share is taken of the episodes that have an oncology referral.
+    The median is exact.
+    """
+    treated = measures.filter(F.col("first_completed_treat_date").isNotNull())
+    counts = treated.groupBy(month_start(F.col("first_completed_treat_date")).alias("treatment_month"), "tumour_group").agg(
+        F.count(F.lit(1)).alias("treated"),
+        F.sum("cwt_31_day_flag").alias("met_31_day"),
+        F.count("days_oncology_to_treatment").alias("linked"),
+        F.sum("cwt_62_day_flag").alias("met_62_day"),
+        F.median("days_rt_to_treatment").alias("median_days_rt_to_treatment"),
+    )
+    return counts.select(
+        "treatment_month", "tumour_group", "treated", "met_31_day", "linked", "met_62_day",
+        (F.lit(100.0) * F.col("met_31_day") / F.col("treated")).alias("met_31_day_pct"),
+        F.try_divide(F.lit(100.0) * F.col("met_62_day"), F.col("linked")).alias("met_62_day_pct"),
+        "median_days_rt_to_treatment",
+    )
+
+
 def pair_bookings(measures: DataFrame, booking_events: DataFrame, targets: DataFrame) -> DataFrame:
     """Pairs each episode with every booking group of its r_number, or none."""
     b = booking_events.select(
