@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from carepath.llm.storage import written
 
 SPACE = " \t\n\x0b\f\r"
+#: Tasks that the occurrences of one line are spread over when it is looked up.  A
+#: repeated line has ``min_documents`` rows at least, so its copies stay few.
+SHARES = 8
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -51,7 +54,9 @@ def repeated_line_bitmaps(documents: DataFrame, min_documents: int = 10, min_cha
         .agg(F.count(F.lit(1)).alias("documents"), F.min(F.struct("doc_id", "text_hash", "position")).alias("first"))
         .where(F.col("documents") >= min_documents)
     )
-    going = lines.join(repeated, ["h1", "h2"])
+    # A very common line is joined in several tasks, by document.
+    repeated = repeated.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    going = lines.withColumn("share", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(SHARES)).cast("int")).join(repeated, ["h1", "h2", "share"])
     if keep_first:
         going = going.where(~F.col("first").eqNullSafe(F.struct("doc_id", "text_hash", "position")))
     blocks = going.groupBy("doc_id", "text_hash", F.expr("position div 64").cast("int").alias("block")).agg(F.expr("bit_or(shiftleft(1L, position % 64))").alias("bits"))
