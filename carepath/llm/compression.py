@@ -4,17 +4,21 @@ Texts are sequences of symbols: the most frequent bytes of the corpus have one
 each, all other bytes share the last one and are told apart by their
 frequency.  A symbol is six binary decisions.  Each decision keeps
 Krichevsky-Trofimov estimates for the last 0 to 5 symbols, and the tree of
-contexts mixes them by how well each depth explains the whole corpus.  Contexts
-that make up less than a fixed share of the corpus are counted together under
-the next shorter one, which bounds the tree.  The scores are logarithms to base
-10; ``bits_per_byte`` is the code length.
+contexts mixes them by how well each depth explains the whole corpus.  Every
+context of the corpus has a node.  The scores are logarithms to base 10;
+``bits_per_byte`` is the code length.
+
+The tree grows with the corpus, so it is a table dealt by the last three symbols
+of the contexts: what lies below such a node fits any task, and only what lies
+above, 64 x 64 nodes at most, is sent to all.  Documents are scored in groups; a
+group asks the table once for each gram (a symbol and the five before it) it has.
 
 A word-count score with add-one smoothing is computed beside it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,8 +34,12 @@ BITS = 6
 SYMBOLS = 1 << BITS
 #: Symbols in the longest contexts.
 DEPTH = 5
-#: Contexts of one length that get a node make up this share of the corpus or more; so there are 1 / SEEN at most.
-SEEN = 1 / (1 << 19)
+#: Symbols in the contexts that the tree is dealt by.
+CUT = 3
+#: Grams whose part of the tree is weighed at once, if they don't share a context of CUT symbols.
+WEIGHED = 20_000
+#: Bytes of text in a group of documents that are scored together.
+GROUP_BYTES = 1 << 25
 #: No UTF-8 text has this byte; it stands before and after each text.
 END = 255
 #: Words are sent to every task when they make up this share of the corpus or more; so there are 1 / COMMON at most.
@@ -69,19 +77,21 @@ def _counted(held: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
 
-def _count_grams(symbol: np.ndarray):
-    """Counts of each symbol with the DEPTH symbols before it, the oldest in the highest bits."""
+def _grams(symbol: np.ndarray, marked: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Each symbol with the DEPTH symbols before it, the oldest in the highest bits."""
+    symbols = symbol[marked].astype(np.int64)
+    grams = np.zeros(len(places), np.int64)
+    for back in range(DEPTH, -1, -1):
+        grams = grams << BITS | symbols[places - back]
+    return grams
+
 
+def _count_grams(symbol: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
             for _, data, bounds in text_pieces(batch["text"]):
-                marked, places = _with_ends(data, bounds)
-                symbols = symbol[marked].astype(np.int64)
-                grams = np.zeros(len(places), np.int64)
-                for back in range(DEPTH, -1, -1):
-                    grams = grams << BITS | symbols[places - back]
-                held.append(grams)
+                held.append(_grams(symbol, *_with_ends(data, bounds)))
                 if sum(map(len, held)) > 4 * HELD:
                     yield _counted(held)
                     held = []
@@ -91,6 +101,17 @@ def _count_grams(symbol: np.ndarray):
     return run
 
 
+def _distinct_grams(symbol: np.ndarray):
+    """The grams that a group of documents has."""
+
+    def run(texts: pa.Table) -> pa.Table:
+        found = [np.unique(_grams(symbol, *_with_ends(data, bounds))) for batch in texts.to_batches() for _, data, bounds in text_pieces(batch["text"])]
+        keys = np.unique(np.concatenate(found))
+        return pa.table({"key": keys, "group": pa.array(np.full(len(keys), texts["group"][0].as_py()), pa.int64())})
+
+    return run
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[np.ndarray] = []
     for batch in batches:
@@ -141,60 +162,104 @@ def _symbol_logs(ones: np.ndarray) -> np.ndarray:
     return total
 
 
-def weigh_contexts(levels: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The context tree: each node's child by the next older symbol (0: none),
-    and the log10 probability of each symbol where that node is the deepest.
+def _parents(levels: list[tuple[np.ndarray, np.ndarray]], i: int, depth: int) -> np.ndarray:
+    """Where the next shorter context of each one in level ``i``, of ``depth`` symbols, stands in the level before."""
+    return np.searchsorted(levels[i - 1][0], levels[i][0] & ((1 << BITS * (depth - 1)) - 1))
+
 
-    ``levels`` has, for each context length from 0, the sorted contexts and
-    their counts of next symbols.  A node's sequence probability is half its own
-    estimate and half the product of its children's, contexts without a node
-    being one more child; the half that its own estimate explains is the weight
-    of stopping there.
+def count_levels(grams: np.ndarray, n: np.ndarray, shortest: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each context length from ``shortest`` to DEPTH, the sorted contexts and their counts of next symbols."""
+    levels = []
+    for depth in range(shortest, DEPTH + 1):
+        contexts, row = np.unique(grams >> BITS & ((1 << BITS * depth) - 1), return_inverse=True)
+        counts = np.bincount(row * SYMBOLS + (grams & (SYMBOLS - 1)), n, len(contexts) * SYMBOLS)
+        levels.append((contexts, counts.reshape(-1, SYMBOLS)))
+    return levels
+
+
+def weigh_levels(levels: list[tuple[np.ndarray, np.ndarray]], shortest: int, below: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
+    """The weight of stopping at each node, by level, and the log probability of
+    what follows the nodes of the first level, both for each decision.
+
+    A node's sequence probability is half its own estimate and half the product
+    of its children's; the half that its own estimate explains is the weight of
+    stopping there.  ``below`` has the logarithm of that product for the last
+    level, whose nodes have no children if it is missing.
+    """
+    half, stops = np.log(0.5), []
+    for i in range(len(levels) - 1, -1, -1):
+        _, whole = _estimates(levels[i][1])
+        both = whole if below is None else np.logaddexp(half + whole, half + below)
+        stops.insert(0, np.ones(whole.shape) if below is None else np.exp(half + whole - both))
+        if i:
+            below = np.zeros((len(levels[i - 1][0]), SYMBOLS - 1))
+            np.add.at(below, _parents(levels, i, shortest + i), both)
+    return stops, both
+
+
+def mix_levels(levels: list[tuple[np.ndarray, np.ndarray]], stops: list[np.ndarray], shortest: int, known: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the nodes of the last level: the estimates mixed so far, and the weight left for longer contexts.
+
+    ``known`` and ``left`` are the same for what lies above each node of the first level.
     """
-    first = np.cumsum([0] + [len(keys) for keys, _ in levels])
-    child = np.zeros((first[-1], SYMBOLS), np.int32)
-    parents = [np.zeros(0, np.int64)]
-    for depth in range(1, len(levels)):
-        keys = levels[depth][0]
-        parents.append(np.searchsorted(levels[depth - 1][0], keys & ((1 << BITS * (depth - 1)) - 1)))
-        child[first[depth - 1] + parents[depth], keys >> BITS * (depth - 1)] = first[depth] + np.arange(len(keys))
-    half, stops, rests = np.log(0.5), [], []
-    below = below_counts = None
-    for depth in range(len(levels) - 1, -1, -1):
-        counts = levels[depth][1]
-        _, whole = _estimates(counts)
-        if below is None:
-            both, stop, rest = whole, np.ones(whole.shape, np.float32), np.full(whole.shape, 0.5, np.float32)
-        else:
-            rest, apart = _estimates(np.maximum(counts - below_counts, 0))
-            both = np.logaddexp(half + whole, half + apart + below)
-            stop = np.exp(half + whole - both).astype(np.float32)
-        stops.insert(0, stop)
-        rests.insert(0, rest.astype(np.float32))
-        if depth:
-            below = np.zeros((len(levels[depth - 1][0]), SYMBOLS - 1))
-            below_counts = np.zeros((len(below), SYMBOLS))
-            np.add.at(below, parents[depth], both)
-            np.add.at(below_counts, parents[depth], counts)
-    logs = np.zeros((first[-1], SYMBOLS), np.float32)
-    known, left = np.zeros((1, SYMBOLS - 1)), np.ones((1, SYMBOLS - 1))
-    for depth, (keys, counts) in enumerate(levels):
-        if depth:
-            known, left = known[parents[depth]], left[parents[depth]]
-        known = known + left * stops[depth] * _estimates(counts)[0]
-        left = left * (1 - stops[depth])
-        logs[first[depth] : first[depth] + len(keys)] = _symbol_logs(known + left * rests[depth])
-    return child, logs
+    for i, (_, counts) in enumerate(levels):
+        if i:
+            parents = _parents(levels, i, shortest + i)
+            known, left = known[parents], left[parents]
+        known = known + left * stops[i] * _estimates(counts)[0]
+        left = left * (1 - stops[i])
+    return known, left
+
+
+def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that come in the order of ``part``, in tables that hold all rows of their parts."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for at in range(0, batch.num_rows, WEIGHED):
+            held.append(batch.slice(at, WEIGHED))
+            if sum(b.num_rows for b in held) > WEIGHED:
+                part = held[-1]["part"].to_numpy()
+                ready = int(np.searchsorted(part, part[-1]))
+                if ready or held[-2]["part"][-1].as_py() != part[-1]:
+                    yield pa.Table.from_batches([*held[:-1], held[-1].slice(0, ready)])
+                    held = [held[-1].slice(ready)]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _weigh_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per context of CUT symbols: its counts of next symbols, and the log probability of what follows it."""
+    for table in _subtrees(batches):
+        levels = count_levels(table["key"].to_numpy(), table["n"].to_numpy(), CUT)
+        _, both = weigh_levels(levels, CUT)
+        columns = [levels[0][0], *(pa.FixedSizeListArray.from_arrays(x.ravel(), x.shape[1]).cast(pa.list_(pa.float64())) for x in (levels[0][1], both))]
+        yield pa.RecordBatch.from_arrays([pa.array(columns[0]), *columns[1:]], ["context", "counts", "below"])
+
+
+def _gram_logs(model: Broadcast):
+    """The log10 probability of each gram's last symbol after the others, for the groups that have the gram."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        top = model.value
+        for table in _subtrees(batches):
+            grams = table["key"].to_numpy()
+            levels = count_levels(grams, table["n"].to_numpy(), CUT)
+            above = levels[0][0] & ((1 << BITS * (CUT - 1)) - 1)
+            ones, _ = mix_levels(levels, weigh_levels(levels, CUT)[0], CUT, top.known[above], top.left[above])
+            logs = _symbol_logs(ones)[np.searchsorted(levels[-1][0], grams >> BITS), grams & (SYMBOLS - 1)]
+            yield from table.select(["key", "groups"]).append_column("log", pa.array(logs)).combine_chunks().to_batches()
+
+    return run
 
 
 @dataclass
 class CorpusModel:
-    """What scoring needs of a corpus; its size is bounded whatever the corpus."""
+    """What every task needs of a corpus; ``grams`` has the rest."""
 
     symbol: np.ndarray  # of each byte
     byte_logs: np.ndarray  # log10 share of each byte among those of its symbol
-    child: np.ndarray
-    logs: np.ndarray
+    known: np.ndarray  # by context of CUT - 1 symbols, the estimates mixed so far
+    left: np.ndarray  # and the weight left for longer contexts
     common: np.ndarray  # sorted hashes of frequent words
     common_counts: np.ndarray
     texts: int
@@ -211,20 +276,32 @@ def _columns(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return table["key"].to_numpy(), table["n"].to_numpy()
 
 
-def _contexts(grams: DataFrame, depth: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Contexts of one length seen often enough, sorted, and their counts of next symbols."""
-    key = F.col("key").bitwiseAND(F.lit((1 << BITS * (depth + 1)) - 1))
-    found = _summed(grams.select(key.alias("key"), "n")).groupBy(F.shiftright("key", BITS).alias("context"))
-    found = found.agg(F.sum("n").alias("n"), F.collect_list(F.struct(F.col("key").bitwiseAND(F.lit(SYMBOLS - 1)).alias("symbol"), "n")).alias("next"))
-    found = found.where((F.col("n") >= least) | F.lit(depth == 0)).select("context", F.inline("next")).toArrow()
-    keys, row = np.unique(found["context"].to_numpy(), return_inverse=True)
-    counts = np.zeros((len(keys) or int(depth == 0), SYMBOLS))
-    counts[row, found["symbol"].to_numpy()] = found["n"].to_numpy()
-    return keys if len(keys) or depth else np.zeros(1, np.int64), counts
+def _by_part(grams: DataFrame) -> DataFrame:
+    """Grams dealt by their contexts of CUT symbols, in ``part``."""
+    part = F.shiftright("key", BITS).bitwiseAND(F.lit((1 << BITS * CUT) - 1))
+    return grams.withColumn("part", part).repartition("part")
+
+
+def _top(grams: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """``known`` and ``left`` of the :class:`CorpusModel`."""
+    found = _by_part(grams).sortWithinPartitions("part").mapInArrow(_weigh_parts, "context long, counts array<double>, below array<double>").toArrow()  # 64 ** CUT rows at most
+    contexts = found["context"].to_numpy()
+    counts, parts = (found[c].combine_chunks().flatten().to_numpy().reshape(len(contexts), width) for c, width in (("counts", SYMBOLS), ("below", SYMBOLS - 1)))
+    levels = []
+    for depth in range(CUT):  # all contexts, seen or not
+        own = np.zeros((1 << BITS * depth, SYMBOLS))
+        np.add.at(own, contexts & (len(own) - 1), counts)
+        levels.append((np.arange(len(own)), own))
+    below = np.zeros((len(levels[-1][0]), SYMBOLS - 1))
+    np.add.at(below, contexts & (len(below) - 1), parts)
+    return mix_levels(levels, weigh_levels(levels, 0, below)[0], 0, np.zeros((1, SYMBOLS - 1)), np.ones((1, SYMBOLS - 1)))
+
 
+def train_corpus_model(texts: DataFrame, word_counts: DataFrame) -> tuple[CorpusModel, DataFrame]:
+    """Learn from all of ``texts``; ``word_counts`` are those of :func:`count_words`.
 
-def train_corpus_model(texts: DataFrame, word_counts: DataFrame) -> CorpusModel:
-    """Learn from all of ``texts``; ``word_counts`` are those of :func:`count_words`."""
+    The table has every gram of the texts, ``key``, and how often it stands there, ``n``.
+    """
     keys, n = _columns(_summed(texts.mapInArrow(_count_bytes, "key long, n long")))  # 256 rows
     byte = np.zeros(256)
     byte[keys] = n
@@ -234,12 +311,11 @@ def train_corpus_model(texts: DataFrame, word_counts: DataFrame) -> CorpusModel:
     rare = symbol == SYMBOLS - 1
     byte_logs = np.where(rare, np.log10((byte + 0.5) / (byte[rare] + 0.5).sum()), 0)
     grams = written(_summed(texts.mapInArrow(_count_grams(symbol), "key long, n long")), "grams")
-    levels = [_contexts(grams, depth, SEEN * byte.sum()) for depth in range(DEPTH + 1)]
     total = word_counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("distinct")).first()
     common, counts = _columns(word_counts.where(F.col("n") >= max(2, COMMON * total["n"])))
     common = common.view(np.uint64)
     order, ends = np.argsort(common), int(byte[END])
-    return CorpusModel(symbol, byte_logs, *weigh_contexts(levels), common[order], counts[order], ends, total["n"] + ends, total["distinct"] + (ends > 0))
+    return CorpusModel(symbol, byte_logs, *_top(grams), common[order], counts[order], ends, total["n"] + ends, total["distinct"] + (ends > 0)), grams
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -255,22 +331,42 @@ def _lookup(words: np.ndarray, model: CorpusModel) -> np.ndarray:
     return np.where(model.common[at] == words, model.common_counts[at], -1)
 
 
+def _finder(keys: np.ndarray, values: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Finds the values of grams that are all among ``keys``, by their older half and then symbol by symbol."""
+    order = np.argsort(keys)
+    keys, values = keys[order], values[order]
+    tables, row, width = [], np.zeros(len(keys), np.int64), SYMBOLS**3
+    for shift in (3 * BITS, 2 * BITS, BITS, 0):
+        start = keys >> shift
+        number = np.cumsum(np.diff(start, prepend=start[0]) != 0)
+        table = np.zeros((row[-1] + 1) * width, np.int32)
+        table[row * width + (start & (width - 1))] = number
+        tables.append((shift, width, table))
+        row, width = number, SYMBOLS
+
+    def find(grams: np.ndarray) -> np.ndarray:
+        row = np.zeros(len(grams), np.int64)
+        for shift, width, table in tables:
+            row = table[row * width + (grams >> shift & (width - 1))]
+        return values[row]
+
+    return find
+
+
+SCORED = "doc_id long, text_hash long, n_tokens long, n_bytes long, score double, log_sum double, n_known long"
+
+
 def _score(model: Broadcast):
-    """Per document: its tokens, code length, and the sums over its common words and its end."""
+    """Per document of a group: its tokens, code length, and the sums over its common words and its end."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = model.value
-        for batch in batches:
+    def run(texts: pa.Table, grams: pa.Table) -> pa.Table:
+        known, scored = model.value, []
+        find = _finder(grams["key"].to_numpy(), grams["log"].to_numpy())
+        for batch in texts.to_batches():
             for at, data, bounds in text_pieces(batch["text"]):
                 rows = batch.slice(at, len(bounds) - 1)
                 marked, places = _with_ends(data, bounds)
-                symbols = known.symbol[marked]
-                node, alive = np.zeros(len(places), np.int32), np.ones(len(places), bool)
-                for back in range(1, DEPTH + 1):
-                    deeper = known.child[node, symbols[places - back]]
-                    alive &= deeper > 0
-                    node = np.where(alive, deeper, node)
-                logs = known.logs[node, symbols[places]] + known.byte_logs[marked[places]]
+                logs = find(_grams(known.symbol, marked, places)) + known.byte_logs[marked[places]]
                 words = hash_words(data, bounds, BY_SPACE)
                 seen = np.append(_lookup(words.hashes, known), 0)
                 sums = [np.cumsum(np.concatenate([[0], x])) for x in (np.log10(np.maximum(seen, 0) + 1), seen > 0)]
@@ -282,7 +378,8 @@ def _score(model: Broadcast):
                     log_sum + np.log10(known.texts + 1),
                     n_seen + (known.texts > 0),
                 ]
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["text_hash"], *map(pa.array, columns)], ["doc_id", "text_hash", "n_tokens", "n_bytes", "score", "log_sum", "n_known"])
+                scored.append(pa.RecordBatch.from_arrays([rows["doc_id"], rows["text_hash"], *map(pa.array, columns)], ["doc_id", "text_hash", "n_tokens", "n_bytes", "score", "log_sum", "n_known"]))
+        return pa.Table.from_batches(scored)
 
     return run
 
@@ -319,10 +416,17 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     likely byte by byte.  Rows that repeat a doc_id are judged by their own text.
     """
     counts = count_words(training)
-    model = train_corpus_model(training.select("text"), counts)
+    model, grams = train_corpus_model(training.select("text"), counts)
     known = documents.sparkSession.sparkContext.broadcast(model)
     texts = documents.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), "text")
-    scored = texts.mapInArrow(_score(known), "doc_id long, text_hash long, n_tokens long, n_bytes long, score double, log_sum double, n_known long")
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    grouped = texts.withColumn("group", F.pmod(F.hash("doc_id", "text_hash"), F.lit(size // GROUP_BYTES + 1)).cast("long")).groupBy("group")
+    asked = grouped.applyInArrow(_distinct_grams(model.symbol), "key long, group long")
+    # Grams that only the documents have count 0, which changes no other gram's probability.
+    asked = _by_part(grams.withColumn("group", F.lit(None).cast("long")).unionByName(asked.withColumn("n", F.lit(0).cast("long"))))
+    asked = asked.groupBy("part", "key").agg(F.sum("n").alias("n"), F.collect_list("group").alias("groups")).sortWithinPartitions("part")
+    logs = asked.mapInArrow(_gram_logs(known), "key long, groups array<long>, log double").select("key", "log", F.explode("groups").alias("group"))
+    scored = grouped.cogroup(logs.groupBy("group")).applyInArrow(_score(known), SCORED)
     rare = texts.mapInArrow(_rare_words(known), "key long, doc_id long, text_hash long")
     # Common words are left out here, so no key is a hot one.
     rare = rare.join(counts, "key").groupBy("doc_id", "text_hash")

@@ -1,6 +1,7 @@
 """Text operators against plain versions, on small tables made up for the tests."""
 
 import collections
+import functools
 import hashlib
 import itertools
 import math
@@ -141,6 +142,54 @@ def test_scores_without_a_corpus(documents, rows):
     assert len(found) == len(rows) and all(r.n_known == 0 and r.train_tokens == 0 and r.score < 0 for r in found)
 
 
+def plain_score(corpus, text):
+    """Log10 probability of a text by a context tree with all contexts of ``corpus``, which has texts and how often each stands there."""
+    ordered = collections.Counter()
+    for t, times in corpus.items():
+        ordered.update({c: n * times for c, n in collections.Counter(t).items()})
+    symbol = {"": 0} | {c: i + 1 for i, c in enumerate(sorted(ordered, key=lambda c: (-ordered[c], c)))}
+    grams = lambda t: [tuple(s[i : i + 6]) for s in [[0] * 5 + [symbol[c] for c in t] + [0]] for i in range(len(t) + 1)]
+    seen = collections.defaultdict(lambda: [0, 0])  # by context and the decisions before
+    longer = collections.defaultdict(set)
+    for t, times in corpus.items():
+        for *before, last in grams(t):
+            for depth in range(6):
+                context = tuple(before[5 - depth :])
+                longer[context[1:]].update({context} if depth else ())
+                for level in range(6):
+                    seen[context, level, last >> (6 - level)][last >> (5 - level) & 1] += times
+
+    @functools.cache
+    def weigh(context, *path):
+        a, b = seen[(context, *path)]
+        own = math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+        if len(context) == 5:
+            return own, 1
+        rest = sum(weigh(c, *path)[0] for c in longer[context])
+        both = max(own, rest) + math.log1p(math.exp(-abs(own - rest))) - math.log(2)
+        return both, math.exp(own - math.log(2) - both)
+
+    total = 0
+    for *before, last in grams(text):
+        for level in range(6):
+            chance, left = 0, 1
+            for depth in range(6):
+                key = tuple(before[5 - depth :]), level, last >> (6 - level)
+                counts, stop = seen[key], weigh(*key)[1]
+                chance += left * stop * (counts[last >> (5 - level) & 1] + 0.5) / (sum(counts) + 1)
+                left *= 1 - stop
+            total += math.log10(chance)
+    return total
+
+
+def test_scores_use_contexts_that_a_large_corpus_has_once(spark):
+    corpus = {"the cat sat on the mat and the dog ran to the door ": 60_000, "quick zebra": 1, "jump over": 2}
+    asked = ["quick zebra", "jump over", "the cat", "zebra jump quiz", ""]
+    training = spark.createDataFrame(list(corpus.items()), "text string, times int").select("text", F.explode(F.sequence(F.lit(1), "times")))
+    found = score_documents(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), training).collect()
+    assert {r.doc_id: r.score for r in found} == pytest.approx({i: plain_score(corpus, t) for i, t in enumerate(asked)}, rel=1e-6)
+
+
 def test_edited_copies_follow_in_order(documents, rows):
     found = {r.doc_id: r for r in compare_with_edits(documents).collect()}
     for k, (i, text) in enumerate(rows):
