@@ -30,8 +30,9 @@ WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-#: What these hold isn't text of the page.
-UNREAD = frozenset("script style head template noscript iframe object svg math canvas audio video select textarea button title".split())
+#: What these hold isn't text of the page.  A head isn't among them: its end tag may be missing, and any text of its own
+#: stands in one of these.  Annotations repeat a formula in another notation.
+UNREAD = frozenset("script style template noscript iframe object svg annotation annotation-xml canvas audio video select textarea button title".split())
 #: These hold characters only, so a tag inside them is none.
 RAW = frozenset("script style textarea title".split())
 #: An element that a new one of the given kind ends.

@@ -9,7 +9,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from carepath.llm.html import extract_main_text, train_page_model
+from carepath.llm.html import Page, extract_main_text, train_page_model
 from carepath.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from carepath.llm.storage import new_folder
 from carepath.llm.tokens import compress, expand, read_token_shards, write_token_shards
@@ -78,6 +78,13 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert found[2] == found[3] == "" and len(found) == 5
 
 
+def test_blocks_of_a_head_without_end_tag_and_formulas():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding='application/x-tex'>x=2</annotation></semantics></math>"
+    for end in ("</head><body>", "<body>", ""):
+        page = Page(f"<html><head><meta charset=utf-8><title>T</title><style>p{{}}</style>{end}<p>So {formula} holds.<p>End")
+        assert [text for _, text in page.blocks] == ["So x=2 holds.", "End"]
+
+
 @pytest.mark.parametrize("columns", ["doc_id long, text string"])
 def test_empty_tables(spark, columns):
     folder, empty = new_folder(spark, "test-shards"), spark.createDataFrame([], columns)
