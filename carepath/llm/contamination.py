@@ -60,6 +60,7 @@ def _fingerprint(windows: list[int]):
                     found = fingerprints(words, window)
                     new = _inside(first, window, len(found))
                     same = found[1:] == found[:-1]
+                    same[first[(first > 0) & (first < len(found))] - 1] = False  # another text's
                     new[1:] &= ~(same & new[:-1])
                     places = np.flatnonzero(new)
                     lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(places, first), pa.int32()), pa.array(found[places].view(np.int64)))

@@ -142,6 +142,12 @@ def test_scores_without_a_corpus(documents, rows):
     assert len(found) == len(rows) and all(r.n_known == 0 and r.train_tokens == 0 and r.score < 0 for r in found)
 
 
+def test_one_word_passages_in_consecutive_documents(spark):
+    documents = spark.createDataFrame([(1, "one"), (2, "one"), (3, ""), (4, "one one"), (5, "two one")], "doc_id long, text string").coalesce(1)
+    found = benchmark_overlap(documents, spark.createDataFrame([(7, "one")], "item_id long, text string")).collect()
+    assert {r.doc_id: r.n_hit for r in found} == {1: 1, 2: 1, 3: 0, 4: 2, 5: 1}
+
+
 def plain_score(corpus, text):
     """Log10 probability of a text by a context tree with all contexts of ``corpus``, which has texts and how often each stands there."""
     ordered = collections.Counter()
