@@ -27,8 +27,8 @@ SPACE = " \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNIT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Ids in a shard; a longer document is a shard of its own.
 SHARD = 1 << 20
-#: Occurrences that make a pair worth a new symbol, and how often pairs are counted anew.
-FREQUENT, PASSES = 64, 6
+#: Occurrences that make a pair worth a new symbol.
+FREQUENT = 64
 #: Units whose ids a task keeps.
 REMEMBERED = 1_000_000
 
@@ -70,7 +70,7 @@ def compress(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     lengths = [np.ones(least, np.int64)]
     rules = [np.zeros((0, 2), np.int64)]
     top = least
-    for _ in range(PASSES):
+    while True:
         pairs = symbols[:-1] << 32 | symbols[1:]
         pairs[first[1:]] = -1
         found, count = np.unique(pairs, return_counts=True)

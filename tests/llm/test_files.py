@@ -43,6 +43,13 @@ def test_grammar_expands_to_the_same_ids_and_keeps_documents_apart():
         assert sum(lengths[s - least] if s >= least else 1 for s in symbols[a:b]) == d - c
 
 
+def test_grammar_leaves_no_frequent_pair():
+    ids = np.tile(np.arange(1024, dtype=np.uint32), 200)
+    symbols, _, rules, _ = compress(ids, np.array([0]))
+    assert np.unique(np.stack([symbols[:-1], symbols[1:]]), axis=1, return_counts=True)[1].max() < 64
+    assert (expand(symbols, rules, 1024) == ids).all()
+
+
 def test_archives_store_equal_pages_once(spark):
     pages = [(1, "http://a.example/x y\r\n", "<p>same</p>"), (2, None, "<p>same</p>"), (3, "u", None), (4, "u", ""), (5, "u", "é\r\n\r\nWARC/1.1\r\n"), (None, "u", "<p>same</p>"), (6, "u", "long " * 9000)]
     folder = new_folder(spark, "test-archives")
