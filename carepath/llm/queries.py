@@ -14,7 +14,9 @@ from carepath.llm.html import extract_main_text, train_page_model
 from carepath.llm.jaccard import similar_documents
 from carepath.llm.languages import detect_languages, train_language_model
 from carepath.llm.lines import drop_repeated_lines
+from carepath.llm.packing import pack_documents
 from carepath.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from carepath.llm.resampling import draw_like_target
 from carepath.llm.storage import new_folder
 from carepath.llm.tokens import ids_crc32, read_token_shards, write_token_shards
 from carepath.llm.warc import read_archives, write_archives
@@ -100,3 +102,15 @@ def document_pieces(spark: SparkSession, tables: str, tokenizers: str | None = N
     encoded = encode_pieces(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text"), model)
     decoded = decode_pieces(encoded, model)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.sha2(F.encode("text", "UTF-8"), 256).alias("text_sha256"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables: str) -> DataFrame:
+    """A tenth of the documents, those that read like the benchmark being likelier."""
+    return draw_like_target(spark.read.parquet(f"{tables}/documents.parquet"), spark.read.parquet(f"{tables}/benchmark.parquet"), percent=10)
+
+
+def packed_documents(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each document lies in training sequences of 2048 tokens."""
+    tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = pack_documents(spark.read.parquet(f"{tables}/documents.parquet"), tokenizer, end_id=1, size=2048)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
