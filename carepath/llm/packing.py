@@ -12,7 +12,6 @@ lengths are powers of two, which need no padding.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from carepath.llm.storage import written
-from carepath.llm.tokens import UNIT, UnitIds
+from carepath.llm.tokens import UnitIds, unit_encoder
 
 #: Usual BM25 parameters: saturation of repeated tokens, and how much long texts are held back.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
@@ -34,14 +33,10 @@ QUERY_TOKENS, ORDER_TOKENS = 32, 3
 
 def _encode(tokenizer_file: str, end_id: int, kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        units = UnitIds(lambda new: (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)))
+        units = UnitIds(unit_encoder(tokenizer_file))
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            texts = (np.frombuffer(units.of(UNIT.findall(text.as_py() or "")) + end, "<u4") for text in batch["text"])
-            ids = [text.astype(kind) for text in texts]
+            ids = [np.frombuffer(text + end, "<u4").astype(kind) for text in units.of_texts(batch["text"])]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(map(len, ids), pa.int64()), pa.array([i.tobytes() for i in ids], pa.binary())], ["doc_id", "n", "ids"])
 
     return run

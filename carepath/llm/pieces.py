@@ -144,7 +144,7 @@ def encode_pieces(documents: DataFrame, model: PieceModel) -> DataFrame:
     known = documents.sparkSession.sparkContext.broadcast(model)  # as large as the model file
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units = UnitIds(known.value.encode)
+        units = UnitIds(lambda new: (np.array(ids, "<u4").tobytes() for ids in known.value.encode(new)))
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 own = batch.slice(at, 500)

@@ -14,6 +14,7 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +26,22 @@ from tokenizers import Tokenizer
 #: the byte-level kind never join text across such a border.
 SPACE = " \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNIT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+#: The end of a unit and a next one that has the same ids as it has alone.
+APART = re.compile(f"[^{SPACE}][{SPACE}]+[^{SPACE}]")
 #: Ids in a shard; a longer document is a shard of its own.
 SHARD = 1 << 20
 #: Occurrences that make a pair worth a new symbol.
 FREQUENT = 64
 #: Units whose ids a task keeps.
 REMEMBERED = 1_000_000
+#: Texts whose new units are encoded at once, and units that are encoded as one text.
+LEARNED, TOGETHER = 200, 10_000
 
 
 class UnitIds(dict):
-    """Ids of text units as bytes, each unit encoded once."""
+    """Ids of text units as little-endian 32-bit integers, each unit encoded once."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
         self.encode = encode
 
     def learn(self, units: Iterable[str]) -> None:
@@ -44,7 +49,7 @@ class UnitIds(dict):
         if len(self) > REMEMBERED:
             self.clear()
         new = sorted(u for u in set(units) if u not in self)
-        self.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in self.encode(new)), strict=True))
+        self.update(zip(new, self.encode(new), strict=True))
 
     def of(self, units: list[str]) -> bytes:
         """The ids of consecutive units, as little-endian 32-bit integers."""
@@ -54,6 +59,41 @@ class UnitIds(dict):
             self.learn(units)
             return b"".join(map(self.__getitem__, units))
 
+    def of_texts(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of whole texts; NULL has none."""
+        for some in (texts[at : at + LEARNED] for at in range(0, len(texts), LEARNED)):
+            units = [UNIT.findall(text or "") for text in some.to_pylist()]
+            self.learn(chain.from_iterable(units))
+            yield from map(self.of, units)
+
+
+def unit_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
+    """Encodes text units with a tokenizer of the byte-level kind.
+
+    Units are encoded together and told apart by the bytes that each id stands
+    for, since the tokenizer takes much longer over as many short texts.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    sizes = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, number in tokenizer.get_vocab().items():
+        sizes[number] = len(token)  # one character a byte
+
+    def encode(units: list[str]) -> list[bytes]:
+        begins = [i for i, unit in enumerate(units) if i % TOGETHER == 0 or not APART.match(units[i - 1][-1] + unit)]
+        out: list[bytes] = []
+        for begin, end in zip(begins, [*begins[1:], len(units)]):
+            together = units[begin:end]
+            ids = np.array(tokenizer.encode_batch_fast(["".join(together)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.cumsum([len(unit.encode()) for unit in together])
+            cuts = (4 * np.searchsorted(np.cumsum(sizes[ids]), ends, "right")).tolist()
+            data = ids.tobytes()
+            out += [data[a:b] for a, b in zip([0, *cuts], cuts)]
+        return out
+
+    return encode
+
 
 def compress(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The grammar of some ids: the symbols left, where each document's begin
@@ -129,15 +169,12 @@ def _encode(tokenizer_file: str, end_id: int):
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], list(COLUMNS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        units = UnitIds(lambda new: (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)))
+        units = UnitIds(unit_encoder(tokenizer_file))
         end = np.array([end_id], "<u4").tobytes()
         number, part, held, doc_ids, texts = -1, 0, 0, [], []
         for batch in batches:
-            for row, doc_id, text in zip(batch["shard"].to_pylist(), batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = units.of(UNIT.findall(text.as_py() or "")) + end
+            for row, doc_id, ids in zip(batch["shard"].to_pylist(), batch["doc_id"].to_pylist(), units.of_texts(batch["text"]), strict=True):
+                ids += end
                 if texts and (row != number or held + len(ids) > 4 * SHARD):
                     yield pack(number, part, doc_ids, texts)
                     part, held, doc_ids, texts = part + 1, 0, [], []
