@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from carepath.functions.dates import day_first_timestamp, strict_ymd_timestamp
 from carepath.functions.text import clean_key, is_bad_key, null_tokens_to_null
 from carepath.operators.dedup import keep_latest
-from carepath.operators.merge import DeleteWindow, replay_insert_if_absent, replay_upsert
+from carepath.operators.merge import DeleteWindow, Replay, replay_insert_if_absent, replay_upsert
 from carepath.sources.state import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -210,15 +210,33 @@ def guard_unique(reports: DataFrame, key: str) -> DataFrame:
 class LoadResult:
     state: DataFrame
     applied: list
-    failed_report: dt.date | None = None
 
 
-def _audit_frame(spark, spec: FeedSpec, raw_new: DataFrame, replay, prior_rows: int) -> DataFrame:
-    read = raw_new.groupBy("extract_date").agg(F.count(F.lit(1)).cast("bigint").alias("rows_read"))
-    audit = replay.audit(prior_rows)
-    out = read.join(audit, "extract_date", "left")
-    w = Window.orderBy("extract_date").rowsBetween(Window.unboundedPreceding, 0)
+def new_reports(raw: DataFrame, store: VersionedTable) -> dict[dt.date, int]:
+    """Rows of each report that ``store`` hasn't applied, in ascending order of date.
+
+    Reports are applied in the order of their dates and once.  Rows that arrive
+    for a report after it was applied, or reports older than an applied one, can't
+    be merged any more, so they stop the load.
+    """
+    counts = raw.filter(F.col("extract_date").isNotNull()).groupBy("extract_date").count()
+    found = {r[0]: r[1] for r in counts.orderBy("extract_date").collect()}  # one row per report
+    applied = store.applied()
+    late = [d for d, n in found.items() if (n > applied[d] if d in applied else d < max(applied, default=d))]
+    if late:
+        raise LoadError(f"{store.root}: rows of the reports {', '.join(map(str, late))} arrived after later or other rows were applied")
+    return {d: n for d, n in found.items() if d not in applied}
+
+
+def _audit_frame(spark: SparkSession, spec: FeedSpec, rows_read: dict[dt.date, int], replay: Replay | None, prior_rows: int) -> DataFrame:
+    """Counts of every new report; one that has bad keys only changes nothing."""
+    out = spark.createDataFrame(list(rows_read.items()), "extract_date date, rows_read bigint")
     counts = ["rows_kept", "rows_inserted", "rows_updated", "rows_deleted"]
+    if replay is None:
+        out = out.select("*", *[F.lit(0).alias(c) for c in counts], F.lit(None).cast("bigint").alias("state_rows"))
+    else:
+        out = out.join(replay.audit(prior_rows), "extract_date", "left")
+    w = Window.orderBy("extract_date").rowsBetween(Window.unboundedPreceding, 0)  # one row per report
     return out.select(
         F.lit(spec.table).alias("feed"),
         "extract_date",
@@ -231,17 +249,19 @@ def _audit_frame(spark, spec: FeedSpec, raw_new: DataFrame, replay, prior_rows:
 
 
 def load_feed(
-    spark: SparkSession, spec: FeedSpec, raw: DataFrame, store: VersionedTable
+    spark: SparkSession, spec: FeedSpec, raw: DataFrame, store: VersionedTable, side: dict[str, DataFrame] | None = None
 ) -> LoadResult:
-    """Merge every report of ``raw`` later than the last applied one.
+    """Merge every report of ``raw`` that isn't applied yet.
 
-    Writes the new state version, its audit rows and its deletions, then
-    records the last report in the commit log.  A report that breaks the
-    one-row-per-key rule stops the load after the reports before it.
+    Writes the new state version, its audit rows and its deletions, and the
+    tables of ``side``, then records the reports in the commit log.  A report that
+    breaks the one-row-per-key rule stops the load after the reports before it.
     """
-    watermark, _ = store.head()
+    rows_read = new_reports(raw, store)
     prior = store.read()
-    new_raw = raw if watermark is None else raw.filter(F.col("extract_date") > F.lit(watermark))
+    if not rows_read:
+        return LoadResult(prior if prior is not None else _empty_state(spark, raw, spec), [])
+    new_raw = raw.filter(F.col("extract_date") >= F.lit(min(rows_read)))
     reports = prepare_reports(new_raw, spec)
     failed = None
     if spec.latest_by is None:
@@ -249,53 +269,53 @@ def load_feed(
         if bad:
             failed = bad[0]
             reports = reports.filter(F.col("extract_date") < F.lit(failed))
-            new_raw = new_raw.filter(F.col("extract_date") < F.lit(failed))
-        dates = report_dates(reports)
+            rows_read = {d: n for d, n in rows_read.items() if d < failed}
+        dates = list(rows_read)
     else:
         reports = guard_unique(reports, spec.key)
-        # Dedup keeps at least one row of every report with a usable key.
+        # Dedup keeps at least one row of every report with a usable key; one without any deletes nothing.
         dates = report_dates(clean_rows(new_raw, spec).select("extract_date"))
-    if not dates:
-        state = prior if prior is not None else _empty_state(spark, raw, spec)
-        if failed is not None:
-            raise LoadError(f"{spec.table}: report {failed} holds a NULL or repeated key")
-        return LoadResult(state, [], failed)
-    prior_rows = 0 if prior is None else prior.count()
-    replay = replay_upsert(
-        spark, reports, spec.key, spec.columns, spec.update_columns, dates, prior, spec.delete
-    )
-    replay.appearances.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        side = {"_audit": _audit_frame(spark, spec, new_raw, replay, prior_rows)}
-        if spec.delete is not None:
-            side["_deletions"] = replay.deletions().withColumn("feed", F.lit(spec.table))
-        # A last report without a usable key is applied too, or the next run would log it again.
-        state = store.commit(replay.state, report_dates(new_raw.select("extract_date"))[-1], side)
-    finally:
-        replay.appearances.unpersist()
-    log.info("%s: applied %d reports up to %s", spec.table, len(dates), dates[-1])
+    if rows_read:
+        prior_rows = 0 if prior is None else prior.count()
+        replay = None
+        if dates:
+            replay = replay_upsert(
+                spark, reports, spec.key, spec.columns, spec.update_columns, dates, prior, spec.delete
+            )
+            replay.appearances.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            written = {"_audit": _audit_frame(spark, spec, rows_read, replay, prior_rows), **(side or {})}
+            if replay and spec.delete is not None:
+                written["_deletions"] = replay.deletions().withColumn("feed", F.lit(spec.table))
+            state = replay.state if replay else prior if prior is not None else _empty_state(spark, raw, spec)
+            prior = store.commit(state, max(rows_read), written, rows_read)
+        finally:
+            if replay:
+                replay.appearances.unpersist()
+        log.info("%s: applied %d reports up to %s", spec.table, len(rows_read), max(rows_read))
     if failed is not None:
         raise LoadError(f"{spec.table}: report {failed} holds a NULL or repeated key")
-    return LoadResult(state, dates, failed)
+    return LoadResult(prior, dates)
 
 
 def _empty_state(spark: SparkSession, raw: DataFrame, spec: FeedSpec) -> DataFrame:
     return clean_rows(raw, spec).select(*spec.columns).limit(0)
 
 
-def load_referrals(spark: SparkSession, raw: DataFrame, store: VersionedTable) -> DataFrame:
-    """Insert-if-absent load of the RT referral reports."""
-    watermark, _ = store.head()
+def load_referrals(
+    spark: SparkSession, raw: DataFrame, store: VersionedTable, side: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """Insert-if-absent load of the RT referral reports that aren't applied yet."""
+    rows_read = new_reports(raw, store)
     prior = store.read()
-    new_raw = raw if watermark is None else raw.filter(F.col("extract_date") > F.lit(watermark))
-    reports = null_tokens(new_raw.select(*REFERRAL_COLUMNS, "extract_date"))
-    dates = report_dates(reports)
-    if not dates:
+    reports = null_tokens(raw.select(*REFERRAL_COLUMNS, "extract_date"))
+    if not rows_read:
         return prior if prior is not None else reports.select(*REFERRAL_COLUMNS).limit(0)
+    dates = list(rows_read)
     state = replay_insert_if_absent(
         spark, reports, REFERRAL_KEY, REFERRAL_COLUMNS, REFERRAL_ORDER, dates, prior
     )
-    return store.commit(state, dates[-1])
+    return store.commit(state, dates[-1], side, rows_read)
 
 
 def clean_clinic_rows(raw: DataFrame, suffix: str, tag_source: bool) -> DataFrame:

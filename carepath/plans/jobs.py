@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.plans import oncology, patients, radiotherapy
+from carepath.plans.exports import ExportLoad
 from carepath.plans.radiotherapy import EPISODE_KEY
 from carepath.plans.warehouse import Warehouse
 from carepath.session import configure
-from carepath.sources.tables import CLINIC_TABLE, FEED_TABLES
+from carepath.sources.tables import CLINIC_TABLE, FEED_TABLES, RAW_EXPORTS_TABLE
 
 _runs: dict = {}
 
@@ -85,6 +86,12 @@ def load_oncology_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse(spark, tables_dir).intake_state
 
 
+def load_raw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take every raw export file into the state of its feed, and count what was read, rejected and stored."""
+    wh = warehouse(spark, tables_dir)
+    return ExportLoad(wh, wh.table(RAW_EXPORTS_TABLE), wh.as_of).run()
+
+
 # ------------------------------------------------------------------ oncology
 
 

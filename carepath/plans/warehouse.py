@@ -89,23 +89,24 @@ class Warehouse:
         Returns the whole history of that kind of file.  With no file of the
         kind at all, a workbook run is skipped and a CSV run fails.
         """
-        raw = self.table(CLINIC_TABLE)
+        return self.append_clinic_files(
+            self.table(CLINIC_TABLE), suffix, AppendOnlyTable(self.spark, f"{self.root}/clinic_history/{suffix.strip('.')}")
+        )
+
+    def append_clinic_files(self, raw: DataFrame, suffix: str, history: AppendOnlyTable) -> DataFrame:
+        """Append those files of ``raw`` that ``history`` doesn't hold yet, and return all it holds."""
         files = raw.filter(F.col("source_file").endswith(suffix))
-        table = AppendOnlyTable(self.spark, f"{self.root}/clinic_history/{suffix.strip('.')}")
-        consumed = table.consumed_files()
+        consumed = history.consumed_files()
         new = files if consumed is None else files.join(consumed, "source_file", "left_anti")
-        arrived = new.groupBy("source_file").agg(F.max("file_time").alias("t")).orderBy("t", "source_file")
-        names = [r["source_file"] for r in arrived.collect()]
-        if names:
-            batch = self.run_ts.strftime("%Y%m%dT%H%M%S%f")
+        if not new.isEmpty():
             rows = clean_clinic_rows(new, suffix, tag_source=suffix == ".xlsx")
-            table.append(rows, batch, names)
-        history = table.read()
-        if history is None:
+            history.append(rows, self.run_ts.strftime("%Y%m%dT%H%M%S%f"), new)
+        rows = history.read()
+        if rows is None:
             if suffix == ".csv":
                 raise FileNotFoundError("no clinic CSV export is present")
             return clean_clinic_rows(raw.limit(0), suffix, tag_source=True)
-        return history
+        return rows
 
     @cached_property
     def clinic_history(self) -> DataFrame:

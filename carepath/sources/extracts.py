@@ -11,17 +11,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carepath.functions.dates import DAY_FIRST_FORMATS
+from carepath.functions.text import clean_key
 
 # Timestamp formats tried in order for the dated columns of CSV exports.
 EXPORT_TIMESTAMP_FORMATS = (
-    "yyyy-MM-dd HH:mm:ss",
+    "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "yyyy-MM-dd HH:mm",
     "yyyy-MM-dd",
+    "dd/MM/yyyy HH:mm:ss",
 ) + DAY_FIRST_FORMATS
 
 
@@ -115,6 +117,25 @@ EXPORTS = {
 }
 
 
+_CLINIC_RENAMES = {
+    "pas_no": "pas_number",
+    "patient_identifier_(dist_no)": "pas_number",
+    "ref_consultant_full_name": "ref_consultant",
+    "ref_to_national_specialty_code_&_name": "ref_to_national_code",
+    "ref_to_local_specialty_code_&_name": "ref_to_local_code",
+    "consultant_full_name": "consultant",
+    "appointment_attended_indicator": "appointment_attended",
+    "appointment_attendance_status_desc": "appointment_attendance_status",
+}
+_CLINIC_COLUMNS = [(c, "string") for c in (
+    "pas_number", "nhs_number", "surname", "booking_date", "appointment_date", "ref_consultant", "ref_to_national_code",
+    "ref_to_local_code", "consultant", "clinic_code", "appointment_attended", "appointment_attendance_status",
+)]
+#: Clinic exports have no staging table of their own; their dates are read day first when they are appended.
+CLINIC_CSV = ExportSpec("Onc_Clinic", ".csv", _CLINIC_RENAMES, _CLINIC_COLUMNS, map_dash=False)
+CLINIC_WORKBOOK = ExportSpec("Clinic_Routine", ".xlsx", _CLINIC_RENAMES, _CLINIC_COLUMNS, map_dash=False, map_slash=True)
+
+
 def normalize_header(name: str, map_dash: bool = True, map_slash: bool = False) -> str:
     """Drop a byte-order mark, trim, lower-case and join words with '_'."""
     out = name.replace("﻿", "").strip().lower().replace(" ", "_")
@@ -133,18 +154,18 @@ def parse_export_timestamp(c, formats=EXPORT_TIMESTAMP_FORMATS):
     return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)).cast("timestamp_ntz") for f in formats])
 
 
+def as_type(c: Column, dtype: str) -> Column:
+    """A cell of an export as a staging value; NULL where it can't be read."""
+    if dtype == "timestamp_ntz":
+        return parse_export_timestamp(c)
+    return c if dtype == "string" else c.try_cast(dtype)
+
+
 def conform(df: DataFrame, renames: Mapping[str, str], columns: Sequence[tuple[str, str]]) -> DataFrame:
     """Rename, add missing columns as NULL, drop the rest and cast to the schema."""
     df = df.withColumnsRenamed({k: v for k, v in renames.items() if k in df.columns})
-    out = []
-    for name, dtype in columns:
-        c = F.col(name) if name in df.columns else F.lit(None).cast("string")
-        if dtype == "timestamp_ntz":
-            c = parse_export_timestamp(c)
-        elif dtype != "string":
-            c = c.try_cast(dtype)
-        out.append(c.alias(name))
-    return df.select(*out)
+    cells = {name: F.col(name) if name in df.columns else F.lit(None).cast("string") for name, _ in columns}
+    return df.select(*[as_type(cells[name], dtype).alias(name) for name, dtype in columns])
 
 
 def newest_file(
@@ -184,6 +205,35 @@ def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def stored_records(lines: DataFrame, spec: ExportSpec) -> DataFrame:
+    """Records of export files that are stored line by line, as text under the staging names.
+
+    ``lines`` has ``file_id``, ``line_no`` and ``line``, the first line of each file
+    being its header.  Files differ in the order of their columns, so each record
+    is matched to the header of its own file, all files in one pass.  Cells that a
+    record or a header lacks are NULL.  All other columns of ``lines`` stay.
+    """
+    commas = F.length("line") - F.length(F.replace("line", F.lit(",")))
+    header = F.col("line_no") == 1
+    width = (lines.filter(header).agg(F.max(commas)).first()[0] or 0) + 1
+    cells = F.from_csv("line", ", ".join(f"c{i} string" for i in range(width)), {"escape": '"'})
+    split = lines.withColumn("cells", cells).withColumn("cells", F.array(*[F.col(f"cells.c{i}") for i in range(width)]))
+    names = F.transform("cells", lambda c: _staging_name(c, spec))
+    headers = split.filter(header).select("file_id", names.alias("names"))
+    records = split.filter(~header).join(headers, "file_id")
+    out = [F.get("cells", (F.array_position("names", F.lit(name)) - 1).cast("int")).alias(name) for name, _ in spec.columns]
+    return records.select(*[c for c in lines.columns if c not in ("line", "line_no")], *out)
+
+
+def _staging_name(header: Column, spec: ExportSpec) -> Column:
+    """The staging column that a raw header stands for; see :func:`normalize_header`."""
+    name = F.replace(F.lower(clean_key(F.replace(header, F.lit("\ufeff")))), F.lit(" "), F.lit("_"))
+    for sign, mapped in (("-", spec.map_dash), ("/", spec.map_slash)):
+        name = F.replace(name, F.lit(sign), F.lit("_")) if mapped else name
+    renames = F.create_map(*[F.lit(x) for pair in spec.renames.items() for x in pair])
+    return F.coalesce(F.try_element_at(renames, name), name)
+
+
 def read_feed_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The newest export of one feed, with staging column names and types."""
     spec = EXPORTS[table]

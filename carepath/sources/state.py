@@ -19,7 +19,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_LOG_SCHEMA = "report_date date, path string, token string, committed_at timestamp"
+_LOG_SCHEMA = "report_date date, path string, token string, reports map<date, bigint>, committed_at timestamp"
+
+
+def _of_committed(spark: SparkSession, folder: str, log: DataFrame | None, token: str) -> DataFrame | None:
+    """Rows below ``folder``, one subfolder per write, of writes that the log names."""
+    try:
+        rows = spark.read.parquet(folder)
+    except AnalysisException:
+        return None
+    if log is None:
+        return None
+    named = log.select(F.col(token).alias("write")).distinct()
+    return rows.withColumn("write", F.col("write").cast("string")).join(named, "write", "left_semi").drop("write")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,7 +45,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 #: Raise this when a load writes other states than before; the next run then starts from empty ones.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def warehouse_root(spark: SparkSession, tables_dir: str) -> str:
@@ -69,56 +81,47 @@ class VersionedTable:
             return None, None
         return rows[0]["report_date"], rows[0]["path"]
 
-    def applied(self) -> set:
+    def applied(self) -> dict[dt.date, int]:
+        """Every report applied and the number of its rows."""
         log = self._read_log()
         if log is None:
-            return set()
-        return {r["report_date"] for r in log.select("report_date").distinct().collect()}
+            return {}
+        return {r["key"]: r["value"] for r in log.select(F.explode("reports")).collect()}  # one row per report
 
     def read(self) -> DataFrame | None:
         _, path = self.head()
         return None if path is None else self.spark.read.parquet(path)
 
-    def commit(self, df: DataFrame, report_date: dt.date, side: dict | None = None) -> DataFrame:
+    def commit(
+        self, df: DataFrame, report_date: dt.date, side: dict | None = None, reports: dict[dt.date, int] | None = None
+    ) -> DataFrame:
         """Write ``df`` as the version of ``report_date``, with side tables such
-        as its audit, and record it.  Every write goes to a new folder."""
+        as its audit, and record it and the rows of each report in it.  Every
+        write goes to a new folder."""
         token = f"{report_date.isoformat()}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/v={token}"
         for name, part in (side or {}).items():
-            part.write.mode("errorifexists").parquet(f"{self.root}/{name}/v={token}")
+            part.write.mode("errorifexists").parquet(f"{self.root}/{name}/write={token}")
         df.write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame(
-            [(report_date, path, token, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            _LOG_SCHEMA,
-        )
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        entry = self.spark.createDataFrame([(report_date, path, token, reports or {}, now)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
         return self.spark.read.parquet(path)
 
     def read_side_table(self, name: str) -> DataFrame | None:
         """Rows of a side table written with committed versions only."""
-        log = self._read_log()
-        if log is None:
-            return None
-        tokens = [r[0] for r in log.select("token").distinct().orderBy("token").collect()]
-        paths = [f"{self.root}/{name}/v={t}" for t in tokens]
-        existing = []
-        for p in paths:
-            try:
-                self.spark.read.parquet(p).schema
-                existing.append(p)
-            except AnalysisException:
-                continue
-        return self.spark.read.parquet(*existing) if existing else None
+        return _of_committed(self.spark, f"{self.root}/{name}", self._read_log(), "token")
 
 
-_BATCH_LOG_SCHEMA = "batch string, path string, files array<string>, committed_at timestamp"
+_BATCH_LOG_SCHEMA = "batch string, token string, committed_at timestamp"
 
 
 class AppendOnlyTable:
     """An append-only table written as one folder per batch plus a commit log.
 
     Readers see only committed batches, so a batch that stopped half-way is
-    invisible and is rewritten in place by the retry.
+    invisible and is written anew by the retry.  The names of the files that a
+    batch consumed are rows beside it, so that they never pass through the driver.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -133,30 +136,19 @@ class AppendOnlyTable:
 
     def consumed_files(self) -> DataFrame | None:
         """One row per source file already appended."""
-        log = self._log()
-        if log is None:
-            return None
-        return log.select(F.explode("files").alias("source_file")).distinct()
+        return _of_committed(self.spark, f"{self.root}/files", self._log(), "token")
 
     def has_batch(self, batch: str) -> bool:
         log = self._log()
-        return log is not None and log.filter(F.col("batch") == batch).limit(1).count() > 0
-
-    def paths(self) -> list[str]:
-        log = self._log()
-        if log is None:
-            return []
-        return [r["path"] for r in log.select("path").distinct().orderBy("path").collect()]
-
-    def append(self, df: DataFrame, batch: str, files: list[str]) -> None:
-        path = f"{self.root}/batch={batch}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame(
-            [(batch, path, files, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            _BATCH_LOG_SCHEMA,
-        )
+        return log is not None and not log.filter(F.col("batch") == batch).isEmpty()
+
+    def append(self, df: DataFrame, batch: str, files: DataFrame) -> None:
+        """Append ``df``; ``files`` has the ``source_file`` names that it comes from."""
+        token = f"{batch}-{uuid.uuid4().hex[:12]}"
+        files.select("source_file").distinct().write.mode("errorifexists").parquet(f"{self.root}/files/write={token}")
+        df.write.mode("errorifexists").parquet(f"{self.root}/rows/write={token}")
+        entry = self.spark.createDataFrame([(batch, token, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _BATCH_LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
 
     def read(self) -> DataFrame | None:
-        paths = self.paths()
-        return self.spark.read.parquet(*paths) if paths else None
+        return _of_committed(self.spark, f"{self.root}/rows", self._log(), "token")

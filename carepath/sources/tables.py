@@ -17,6 +17,7 @@ FEED_TABLES = (
 
 CLINIC_TABLE = "clinic_extract"
 ICD_RANGES_TABLE = "icd_ranges"
+RAW_EXPORTS_TABLE = "raw_exports"
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -32,10 +32,8 @@ def run_clinic_stream(
         tag = f"epoch-{epoch_id:012d}"
         if table.has_batch(tag):
             return
-        files = [r[0] for r in batch.select("source_file").distinct().collect()]
-        if not files:
-            return
-        table.append(clean_clinic_rows(batch, suffix, tag_source=True), tag, files)
+        if not batch.isEmpty():
+            table.append(clean_clinic_rows(batch, suffix, tag_source=True), tag, batch)
 
     stream = (
         spark.readStream.schema(schema)
