@@ -58,6 +58,8 @@ class Replay:
     report_dates: list
     delete: DeleteWindow | None
     key: str
+    columns: list
+    update_columns: Sequence[str]
 
     def deletions(self) -> DataFrame:
         """One row per stored key removed by a report's reconciliation."""
@@ -69,6 +71,23 @@ class Replay:
             F.col(self.delete.column if self.delete else self.key).alias("event_date"),
         )
 
+    def history(self) -> DataFrame:
+        """Every version of every stored row, with the reports from which and
+        before which it was in the state: ``valid_from`` and ``valid_to`` (NULL for
+        the last version).
+
+        Insert-only columns come from the insertion before, update columns from the
+        report itself.
+        """
+        kept = [c for c in self.columns if c != self.key and c not in self.update_columns]
+        so_far = Window.partitionBy(self.key).orderBy(IDX).rowsBetween(Window.unboundedPreceding, 0)
+        inserted = F.last(F.when(F.col("__ins"), F.struct(*kept)), ignorenulls=True).over(so_far)
+        rows = self.appearances.withColumn("__kept", inserted).withColumn("__until", F.when(F.col("__deleted"), F.col("__jstar")).otherwise(F.col("__next")))
+        for name, place in (("valid_from", IDX), ("valid_to", "__until")):
+            cal = self.calendar.select(F.col(IDX).alias("__place"), F.col("__asof").alias(name))
+            rows = rows.join(_maybe_broadcast(cal, len(self.report_dates)), F.col(place) == F.col("__place"), "left").drop("__place")
+        return rows.select(*[F.col(f"__kept.{c}").alias(c) if c in kept else F.col(c) for c in self.columns], "valid_from", "valid_to")
+
     def audit(self, prior_rows: int = 0) -> DataFrame:
         """Per report: kept, inserted, updated and deleted rows, and the state size."""
         a = self.appearances.filter(F.col(IDX) > 0)
@@ -208,7 +227,7 @@ def replay_upsert(
         )
     )
     cal = report_calendar(spark, report_dates)
-    return Replay(state, rows, cal, list(report_dates), delete, key)
+    return Replay(state, rows, cal, list(report_dates), delete, key, columns, update_columns)
 
 
 def lookup_size(report_dates: Sequence[dt.date]) -> int:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from carepath.plans import oncology, patients, radiotherapy
 from carepath.plans.exports import ExportLoad
+from carepath.plans.feeds import report_dates
 from carepath.plans.radiotherapy import EPISODE_KEY
+from carepath.plans.risk_history import risk_history, risk_rows
 from carepath.plans.warehouse import Warehouse
 from carepath.session import configure
 from carepath.sources.tables import CLINIC_TABLE, FEED_TABLES, RAW_EXPORTS_TABLE
@@ -280,6 +282,16 @@ def rt_operational_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     ])
 
 
+def rt_risk_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pathways and movements per risk group on the date of every referral report."""
+    wh = warehouse(spark, tables_dir)
+    tables = [wh.table(t) for t in ("referral_extract", "booking_extract", "ecad_extract", "treatment_extract")]
+    dates = report_dates(tables[0])
+    if not dates:
+        raise ValueError("no referral report gives a reporting date")
+    return risk_history(risk_rows(*tables, dates, wh.rules), dates)
+
+
 def rt_milestone_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _pair_cols(spark, tables_dir, [
         "days_onc_to_clinic", "days_clinic_to_rt", "days_rt_to_booking", "days_rt_to_ct",

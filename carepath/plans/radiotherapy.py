@@ -337,6 +337,28 @@ def pair_bookings(measures: DataFrame, booking_events: DataFrame, targets: DataF
     return measures.join(b, "r_number", "left")
 
 
+def risk_measures(today, rules: Rules = DEFAULT_RULES) -> dict[str, F.Column]:
+    """Live tracking of an episode and booking-group pair against the urgency target on the day ``today``."""
+    start = F.coalesce("ecad_referral_date", "rt_referral_date")
+    target = F.col("target_days")
+    done = F.col("has_completed") == 1
+    since_start = elapsed_days(start, midnight(today))
+    return {
+        "operational_start_date": start,
+        "active_days_since_ecad": F.when(~done, since_start),
+        "days_to_rcr_breach": F.when(~done, target - since_start),
+        "active_rcr_breach_flag": flag(~done & (since_start > target)),
+        "operational_risk_group": classify(
+            [
+                (done, "Completed"),
+                (since_start > target, "Breaching"),
+                (since_start > target - rules.at_risk_days, "At Risk"),
+            ],
+            "Within Target",
+        ),
+    }
+
+
 def booking_measures(paired: DataFrame, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Measures of an episode and booking-group pair."""
     rt, treat, nxt = F.col("rt_referral_date"), F.col("first_completed_treat_date"), F.col("next_treatment_date")
@@ -348,9 +370,7 @@ def booking_measures(paired: DataFrame, as_of: dt.date, rules: Rules = DEFAULT_R
     active = F.col("has_active_booking") == 1
     cancelled = F.col("has_cancelled") == 1
     start = F.coalesce(ecad, rt)
-    today = midnight(as_of)
     ecad_to_treat = elapsed_days(ecad, treat)
-    since_start = elapsed_days(start, today)
     breach_days = F.when(done, ecad_to_treat - T)
     predicted = elapsed_days(ecad, book) - T
     start_to_next = elapsed_days(start, nxt)
@@ -397,18 +417,7 @@ def booking_measures(paired: DataFrame, as_of: dt.date, rules: Rules = DEFAULT_R
             ],
             "RED",
         ),
-        "operational_start_date": start,
-        "active_days_since_ecad": F.when(~done, since_start),
-        "days_to_rcr_breach": F.when(~done, T - since_start),
-        "active_rcr_breach_flag": flag(~done & (since_start > T)),
-        "operational_risk_group": classify(
-            [
-                (done, "Completed"),
-                (since_start > T, "Breaching"),
-                (since_start > T - rules.at_risk_days, "At Risk"),
-            ],
-            "Within Target",
-        ),
+        **risk_measures(as_of, rules),
         "days_onc_to_clinic": guarded_days(onc, clinic),
         "days_clinic_to_rt": guarded_days(clinic, rt),
         "days_rt_to_booking": guarded_days(rt, book),
