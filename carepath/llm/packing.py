@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from carepath.llm.storage import written
-from carepath.llm.tokens import UnitIds, unit_encoder
+from carepath.llm.tokens import TextIds
 
 #: Usual BM25 parameters: saturation of repeated tokens, and how much long texts are held back.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
@@ -33,7 +33,7 @@ QUERY_TOKENS, ORDER_TOKENS = 32, 3
 
 def _encode(tokenizer_file: str, end_id: int, kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units = UnitIds(unit_encoder(tokenizer_file))
+        units = TextIds(tokenizer_file)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             ids = [np.frombuffer(text + end, "<u4").astype(kind) for text in units.of_texts(batch["text"])]

@@ -39,9 +39,9 @@ LEARNED, TOGETHER = 200, 10_000
 
 
 class UnitIds(dict):
-    """Ids of text units as little-endian 32-bit integers, each unit encoded once."""
+    """Ids of text units as bytes, each unit encoded once."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]):
         self.encode = encode
 
     def learn(self, units: Iterable[str]) -> None:
@@ -49,7 +49,7 @@ class UnitIds(dict):
         if len(self) > REMEMBERED:
             self.clear()
         new = sorted(u for u in set(units) if u not in self)
-        self.update(zip(new, self.encode(new), strict=True))
+        self.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in self.encode(new)), strict=True))
 
     def of(self, units: list[str]) -> bytes:
         """The ids of consecutive units, as little-endian 32-bit integers."""
@@ -59,40 +59,41 @@ class UnitIds(dict):
             self.learn(units)
             return b"".join(map(self.__getitem__, units))
 
-    def of_texts(self, texts: pa.Array) -> Iterator[bytes]:
-        """The ids of whole texts; NULL has none."""
-        for some in (texts[at : at + LEARNED] for at in range(0, len(texts), LEARNED)):
-            units = [UNIT.findall(text or "") for text in some.to_pylist()]
-            self.learn(chain.from_iterable(units))
-            yield from map(self.of, units)
-
 
-def unit_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
-    """Encodes text units with a tokenizer of the byte-level kind.
+class TextIds(UnitIds):
+    """Ids of texts by a tokenizer of the byte-level kind, given by its file.
 
-    Units are encoded together and told apart by the bytes that each id stands
+    New units are encoded together and told apart by the bytes that each id stands
     for, since the tokenizer takes much longer over as many short texts.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    sizes = np.zeros(tokenizer.get_vocab_size(), np.int64)
-    for token, number in tokenizer.get_vocab().items():
-        sizes[number] = len(token)  # one character a byte
-
-    def encode(units: list[str]) -> list[bytes]:
-        begins = [i for i, unit in enumerate(units) if i % TOGETHER == 0 or not APART.match(units[i - 1][-1] + unit)]
-        out: list[bytes] = []
-        for begin, end in zip(begins, [*begins[1:], len(units)]):
-            together = units[begin:end]
-            ids = np.array(tokenizer.encode_batch_fast(["".join(together)], add_special_tokens=False)[0].ids, "<u4")
+
+    def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.sizes[number] = len(token)  # one character a byte
+
+    def learn(self, units: Iterable[str]) -> None:
+        if len(self) > REMEMBERED:
+            self.clear()
+        new = sorted(u for u in set(units) if u not in self)
+        begins = [i for i, unit in enumerate(new) if i % TOGETHER == 0 or not APART.match(new[i - 1][-1] + unit)]
+        for begin, end in zip(begins, [*begins[1:], len(new)]):
+            together = new[begin:end]
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(together)], add_special_tokens=False)[0].ids, "<u4")
             ends = np.cumsum([len(unit.encode()) for unit in together])
-            cuts = (4 * np.searchsorted(np.cumsum(sizes[ids]), ends, "right")).tolist()
+            cuts = (4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends, "right")).tolist()
             data = ids.tobytes()
-            out += [data[a:b] for a, b in zip([0, *cuts], cuts)]
-        return out
+            self.update((unit, data[a:b]) for unit, a, b in zip(together, [0, *cuts], cuts))
 
-    return encode
+    def of_texts(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of whole texts; NULL has none."""
+        for some in (texts[at : at + LEARNED] for at in range(0, len(texts), LEARNED)):
+            units = [UNIT.findall(text or "") for text in some.to_pylist()]
+            self.learn(chain.from_iterable(units))
+            yield from map(self.of, units)
 
 
 def compress(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -169,7 +170,7 @@ def _encode(tokenizer_file: str, end_id: int):
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], list(COLUMNS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units = UnitIds(unit_encoder(tokenizer_file))
+        units = TextIds(tokenizer_file)
         end = np.array([end_id], "<u4").tobytes()
         number, part, held, doc_ids, texts = -1, 0, 0, [], []
         for batch in batches:
