@@ -27,26 +27,18 @@ def _true(test):
 
 def oncology_referrals(intake_state: DataFrame) -> DataFrame:
     """One survivorship record per r_number; each column aggregated alone."""
-    reasons = F.collect_set("delay_reason")
-    out = intake_state.groupBy("r_number").agg(
-        F.max("source_id").alias("source_id"),
-        F.max("nhs_number").alias("nhs_number"),
-        F.max("patient_name").alias("patient_name"),
-        F.max("speciality_referred").alias("speciality_referred"),
-        F.max("oncologist").alias("oncologist"),
-        F.max("referral_source").alias("referral_source"),
-        F.min("date_referred").alias("date_referred"),
-        F.min("date_received").alias("date_received"),
-        F.max("date_triaged").alias("date_triaged"),
-        F.max("clinic_date").alias("clinic_date"),
-        F.max("clinic_type").alias("clinic_type"),
-        F.max(blank_to_null(F.col("no_opa"))).alias("no_opa"),
-        reasons.alias("__reasons"),
+    highest = ("source_id", "nhs_number", "patient_name", "speciality_referred", "oncologist", "referral_source",
+               "date_triaged", "clinic_date", "clinic_type", "no_opa")
+    kept = [F.max(c).alias(c) for c in highest] + [F.min(c).alias(c) for c in ("date_referred", "date_received")]
+    items = intake_state.withColumn("no_opa", blank_to_null(F.col("no_opa")))
+    # Rows without an r_number are one group.  Per reason first, so that only its distinct reasons meet in one task.
+    per_reason = items.groupBy("r_number", "delay_reason").agg(*kept)
+    out = per_reason.groupBy("r_number").agg(*kept, F.array_sort(F.collect_list("delay_reason")).alias("__reasons"))
+    return out.select(
+        "r_number", "source_id", "nhs_number", "patient_name", "speciality_referred", "oncologist", "referral_source",
+        "date_referred", "date_received", "date_triaged", "clinic_date", "clinic_type", "no_opa",
+        F.when(F.size("__reasons") > 0, F.array_join("__reasons", ";")).alias("delay_reason"),
     )
-    return out.withColumn(
-        "delay_reason",
-        F.when(F.size("__reasons") > 0, F.array_join(F.array_sort("__reasons"), ";")),
-    ).drop("__reasons")
 
 
 def oncology_clinic_events(clinic: DataFrame) -> DataFrame:
@@ -126,23 +118,16 @@ def oncology_first_clinic(referrals: DataFrame, clinic: DataFrame) -> DataFrame:
     order = [asc("c_booking_date"), desc("c_load_timestamp"), asc("c_source_rank")] + [
         asc(f"c_{c}") for c in _CLINIC_TIE_COLUMNS
     ]
-    matched = asof_match(
-        refs.filter(F.col("__nhs").isNotNull()).select("r_number", "referral_date", "__nhs"),
-        ["r_number"],
-        rows,
-        ["__nhs"],
-        F.col("c_booking_date") >= F.col("referral_date"),
-        order,
-        ["c_booking_date", "c_appointment_date", "c_appointment_attendance_status", "c_ref_to_local_code"],
-    ).select(
-        F.col("r_number").alias("__r"),
-        F.col("c_booking_date").alias("first_booking_date"),
-        F.col("c_appointment_date").alias("first_clinic_date"),
-        F.col("c_appointment_attendance_status").alias("appointment_attendance_status"),
-        F.col("c_ref_to_local_code").alias("clinic_speciality"),
+    out = asof_match(
+        refs, "referral_date", rows, "c_booking_date", "__nhs", order,
+        ["c_booking_date", "c_appointment_date", "c_appointment_attendance_status", "c_ref_to_local_code"], forward=True,
     )
-    out = refs.join(matched, refs["r_number"].eqNullSafe(matched["__r"]), "left")
-    return out.select(*FIRST_CLINIC_COLUMNS)
+    return out.withColumnsRenamed({
+        "c_booking_date": "first_booking_date",
+        "c_appointment_date": "first_clinic_date",
+        "c_appointment_attendance_status": "appointment_attendance_status",
+        "c_ref_to_local_code": "clinic_speciality",
+    }).select(*FIRST_CLINIC_COLUMNS)
 
 
 def oncology_pathway_columns(first: DataFrame, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -12,8 +12,8 @@ from carepath.config import DEFAULT_RULES, Rules
 from carepath.functions.dates import elapsed_days, guarded_days, midnight, month_start, week_start
 from carepath.functions.rules import classify, flag
 from carepath.functions.text import code_prefix, pathway_id
-from carepath.operators.dedup import asc, desc, first_per_key
-from carepath.operators.temporal import aggregate_in_spans, asof_match, episodes, in_span, range_lookup
+from carepath.operators.dedup import asc, first_per_key
+from carepath.operators.temporal import aggregate_in_spans, asof_match, episodes, in_span, range_value
 
 EPISODE_KEY = ["r_number", "rt_referral_date"]
 
@@ -221,33 +221,23 @@ def rt_oncology_asof(episodes_df: DataFrame, oncology_events: DataFrame) -> Data
         "oncology_referral_date", "oncology_booking_date", "oncology_clinic_date",
         "oncology_appointment_attendance_status", "speciality_referred",
     ]
-    out = asof_match(
-        spans,
-        EPISODE_KEY,
-        onc,
-        ["nhs_number"],
-        F.col("oncology_referral_date") <= F.col("rt_referral_date"),
-        [desc("oncology_referral_date")],
-        payload,
-    )
+    out = asof_match(spans, "rt_referral_date", onc, "oncology_referral_date", "nhs_number", [], payload)
     return out.select(*EPISODE_KEY, *payload)
 
 
+def with_tumour_group(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Adds the tumour group of each row's diagnosis, by its ``icd_prefix``."""
+    found = range_value(rows, "icd_prefix", ranges, "tumour_group", "priority")
+    group = classify(
+        [(F.col("diagnosis_icd10").isNull(), "Missing ICD"), (F.col("tumour_group").isNull(), "Unmapped")],
+        F.col("tumour_group"),
+    )
+    return found.withColumn("tumour_group", group)
+
+
 def tumour_group_lookup(episodes_df: DataFrame, ranges: DataFrame) -> DataFrame:
     """Tumour group of every distinct diagnosis code of the episodes."""
-    codes = episodes_df.select("diagnosis_icd10", "icd_prefix").distinct()
-    best = range_lookup(codes, "icd_prefix", ranges, "tumour_group",
-                        [asc("priority"), asc("tumour_group")])
-    out = codes.join(best, "icd_prefix", "left")
-    return out.select(
-        "diagnosis_icd10",
-        "icd_prefix",
-        classify(
-            [(F.col("diagnosis_icd10").isNull(), "Missing ICD"),
-             (F.col("tumour_group").isNull(), "Unmapped")],
-            F.col("tumour_group"),
-        ).alias("tumour_group"),
-    )
+    return with_tumour_group(episodes_df.select("diagnosis_icd10", "icd_prefix").distinct(), ranges)
 
 
 def booking_fanout_episodes(episodes_df: DataFrame, booking_events: DataFrame) -> DataFrame:
@@ -263,20 +253,9 @@ def booking_fanout_episodes(episodes_df: DataFrame, booking_events: DataFrame) -
 # ------------------------------------------------------------------- the fact
 
 
-def episode_base(
-    episodes_df: DataFrame,
-    milestones: DataFrame,
-    oncology: DataFrame,
-    tumour_groups: DataFrame,
-) -> DataFrame:
+def episode_base(episodes_df: DataFrame, milestones: DataFrame, oncology: DataFrame, ranges: DataFrame) -> DataFrame:
     """One row per episode with every milestone and lookup attached."""
-    base = (
-        episodes_df.join(milestones, EPISODE_KEY, "left")
-        .join(oncology, EPISODE_KEY, "left")
-    )
-    tg = tumour_groups.select(F.col("diagnosis_icd10").alias("__diag"), "tumour_group")
-    base = base.join(tg, base["diagnosis_icd10"].eqNullSafe(tg["__diag"]), "left").drop("__diag")
-    return base
+    return with_tumour_group(episodes_df.join(milestones, EPISODE_KEY, "left").join(oncology, EPISODE_KEY, "left"), ranges)
 
 
 def episode_measures(base: DataFrame, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:

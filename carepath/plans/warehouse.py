@@ -214,7 +214,7 @@ class Warehouse:
     @cached_property
     def episode_measures(self) -> DataFrame:
         base = radiotherapy.episode_base(
-            self.rt_episodes, self.episode_milestones, self.rt_oncology_asof, self.tumour_groups
+            self.rt_episodes, self.episode_milestones, self.rt_oncology_asof, self.icd_ranges
         )
         return radiotherapy.episode_measures(base, self.as_of, self.rules)
 

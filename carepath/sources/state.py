@@ -120,8 +120,9 @@ class AppendOnlyTable:
     """An append-only table written as one folder per batch plus a commit log.
 
     Readers see only committed batches, so a batch that stopped half-way is
-    invisible and is written anew by the retry.  The names of the files that a
-    batch consumed are rows beside it, so that they never pass through the driver.
+    invisible and is written anew by the retry.  The rows of the files that a
+    batch consumed are archived beside it as they were received; they also tell
+    which files are consumed, so file names never pass through the driver.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -136,16 +137,21 @@ class AppendOnlyTable:
 
     def consumed_files(self) -> DataFrame | None:
         """One row per source file already appended."""
-        return _of_committed(self.spark, f"{self.root}/files", self._log(), "token")
+        archive = self.archive()
+        return None if archive is None else archive.select("source_file").distinct()
+
+    def archive(self) -> DataFrame | None:
+        """The rows of all consumed files as they were received."""
+        return _of_committed(self.spark, f"{self.root}/archive", self._log(), "token")
 
     def has_batch(self, batch: str) -> bool:
         log = self._log()
         return log is not None and not log.filter(F.col("batch") == batch).isEmpty()
 
-    def append(self, df: DataFrame, batch: str, files: DataFrame) -> None:
-        """Append ``df``; ``files`` has the ``source_file`` names that it comes from."""
+    def append(self, df: DataFrame, batch: str, received: DataFrame) -> None:
+        """Append ``df`` and archive what it was made of, the ``received`` rows with their ``source_file``."""
         token = f"{batch}-{uuid.uuid4().hex[:12]}"
-        files.select("source_file").distinct().write.mode("errorifexists").parquet(f"{self.root}/files/write={token}")
+        received.write.mode("errorifexists").parquet(f"{self.root}/archive/write={token}")
         df.write.mode("errorifexists").parquet(f"{self.root}/rows/write={token}")
         entry = self.spark.createDataFrame([(batch, token, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _BATCH_LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")

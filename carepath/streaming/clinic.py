@@ -4,7 +4,8 @@ Each micro-batch is one arriving file.  Its rows are cleaned as in the batch
 load and written as one batch folder of the append-only history; the batch
 is recorded under the stream's epoch id, so a replayed epoch rewrites its own
 folder instead of appending twice.  Consumed files are moved to an archive
-folder by the file source once their batch has committed.
+folder by the file source once a later batch begins, so each run ends with an
+empty file of its own, which is the only one left in the landing folder.
 """
 
 from __future__ import annotations
@@ -35,18 +36,23 @@ def run_clinic_stream(
         if not batch.isEmpty():
             table.append(clean_clinic_rows(batch, suffix, tag_source=True), tag, batch)
 
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
-        .option("cleanSource", "archive")
-        .option("sourceArchiveDir", archive_dir)
-        .parquet(landing_dir)
-    )
-    query = (
-        stream.writeStream.foreachBatch(append)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    def consume() -> None:
+        stream = (
+            spark.readStream.schema(schema)
+            .option("maxFilesPerTrigger", 1)
+            .option("cleanSource", "archive")
+            .option("sourceArchiveDir", archive_dir)
+            .parquet(landing_dir)
+        )
+        query = (
+            stream.writeStream.foreachBatch(append)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+
+    consume()
+    spark.createDataFrame([], schema).coalesce(1).write.mode("append").parquet(landing_dir)
+    consume()
     return table.read()

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from carepath.functions.rules import safe_percent
 from carepath.operators.quality import newest_report
 from carepath.plans import jobs
-from carepath.plans.feeds import TREATMENT, load_feed
+from carepath.plans.feeds import BOOKING, TREATMENT, LoadError, load_feed
 from carepath.sources.extracts import newest_file, read_csv_export
-from carepath.sources.state import VersionedTable, checkpoint_root
+from carepath.sources.state import AppendOnlyTable, VersionedTable, checkpoint_root
 from carepath.sources.tables import read_table
+from carepath.streaming.clinic import run_clinic_stream
 from tests.conftest import data_dir
 
 
@@ -49,3 +50,55 @@ def test_an_export_in_parts_is_read_whole(spark):
     folder = f"{checkpoint_root(spark)}/test-{uuid.uuid4().hex}"
     spark.range(100).repartition(2).write.option("header", "true").csv(f"{folder}/Things_1.csv")
     assert read_csv_export(spark, newest_file(spark, folder, "Things", ".csv")).count() == 100
+
+
+def test_late_rows_stop_a_load(spark):
+    raw = read_table(spark, data_dir("sf0.001"), "treatment_extract")
+    days = [r[0] for r in raw.select("extract_date").distinct().orderBy("extract_date").collect()]
+    store = VersionedTable(spark, f"{checkpoint_root(spark)}/test-{uuid.uuid4().hex}")
+    load_feed(spark, TREATMENT, raw.filter(F.col("extract_date").isin(days[1:3])), store)
+    with pytest.raises(LoadError, match=str(days[0])):  # a report older than an applied one
+        load_feed(spark, TREATMENT, raw, store)
+    more = raw.filter(F.col("extract_date") == F.lit(days[2]))
+    with pytest.raises(LoadError, match=str(days[2])):  # more rows of an applied report
+        load_feed(spark, TREATMENT, more.unionByName(more), store)
+    assert list(store.applied()) == days[1:3]
+
+
+def test_a_report_with_bad_keys_only_is_audited(spark):
+    raw = read_table(spark, data_dir("sf0.001"), "booking_extract")
+    last = raw.agg(F.max("extract_date")).first()[0]
+    store = VersionedTable(spark, f"{checkpoint_root(spark)}/test-{uuid.uuid4().hex}")
+    load_feed(spark, BOOKING, raw.filter(F.col("extract_date") < F.lit(last)), store)
+    before = store.read().count()
+    unusable = raw.filter(F.col("extract_date") == F.lit(last)).limit(3).withColumn("activity_instance_id", F.lit("None"))
+    assert load_feed(spark, BOOKING, unusable, store).applied == []
+    row = store.read_side_table("_audit").filter(F.col("extract_date") == F.lit(last)).first()
+    assert (row.rows_read, row.rows_kept, row.rows_deleted, row.state_rows) == (3, 0, 0, before) and store.read().count() == before
+
+
+def test_consumed_workbooks_are_archived(spark):
+    root = f"{checkpoint_root(spark)}/test-{uuid.uuid4().hex}"
+    received = read_table(spark, data_dir("sf0.001"), "clinic_extract").filter(F.col("source_file").endswith(".xlsx"))
+    first = received.agg(F.min("source_file")).first()[0]
+    history = AppendOnlyTable(spark, f"{root}/history")
+    wh = jobs.warehouse(spark, data_dir("sf0.001"), root=root)
+    wh.append_clinic_files(received.filter(F.col("source_file") == first), ".xlsx", history)
+    assert wh.append_clinic_files(received, ".xlsx", history).count() == received.count()
+    assert sorted(history.archive().select(*received.columns).collect(), key=str) == sorted(received.collect(), key=str)
+
+
+def test_a_stream_leaves_no_workbook_behind(spark):
+    root = f"{checkpoint_root(spark)}/test-{uuid.uuid4().hex}"
+    raw = read_table(spark, data_dir("sf0.001"), "clinic_extract").filter(F.col("source_file").endswith(".xlsx"))
+    names = [r[0] for r in raw.select("source_file").distinct().orderBy("source_file").collect()]
+
+    def run(*arrived):
+        for name in arrived:
+            raw.filter(F.col("source_file") == name).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        return run_clinic_stream(spark, f"{root}/landing", raw.schema, f"{root}/history", f"{root}/checkpoint", f"{root}/archive")
+
+    assert run(*names[:-1]).count() == raw.filter(F.col("source_file") != names[-1]).count()
+    assert spark.read.schema(raw.schema).parquet(f"{root}/landing").isEmpty()
+    assert run(names[-1]).count() == run().count() == raw.count()
+    assert spark.read.schema(raw.schema).parquet(f"{root}/landing").isEmpty()
