@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepath.llm.storage import written
-from carepath.llm.words import BY_SPACE, hash_words, text_pieces
+from carepath.llm.words import BY_SPACE, hash_words, mix, text_pieces
 
 BITS = 6
 SYMBOLS = 1 << BITS
@@ -44,7 +44,7 @@ GROUP_BYTES = 1 << 25
 END = 255
 #: Words are sent to every task when they make up this share of the corpus or more; so there are 1 / COMMON at most.
 COMMON = 1 / 200_000
-#: Words that a task counts before it hands the counts on.
+#: Words or grams that a task counts before it hands the counts on.
 HELD = 2_000_000
 
 
@@ -92,7 +92,7 @@ def _count_grams(symbol: np.ndarray):
         for batch in batches:
             for _, data, bounds in text_pieces(batch["text"]):
                 held.append(_grams(symbol, *_with_ends(data, bounds)))
-                if sum(map(len, held)) > 4 * HELD:
+                if sum(map(len, held)) > HELD:
                     yield _counted(held)
                     held = []
         if held:
@@ -332,23 +332,27 @@ def _lookup(words: np.ndarray, model: CorpusModel) -> np.ndarray:
 
 
 def _finder(keys: np.ndarray, values: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """Finds the values of grams that are all among ``keys``, by their older half and then symbol by symbol."""
-    order = np.argsort(keys)
-    keys, values = keys[order], values[order]
-    tables, row, width = [], np.zeros(len(keys), np.int64), SYMBOLS**3
-    for shift in (3 * BITS, 2 * BITS, BITS, 0):
-        start = keys >> shift
-        number = np.cumsum(np.diff(start, prepend=start[0]) != 0)
-        table = np.zeros((row[-1] + 1) * width, np.int32)
-        table[row * width + (start & (width - 1))] = number
-        tables.append((shift, width, table))
-        row, width = number, SYMBOLS
+    """Finds the values of grams that are all among ``keys``, in a hash table that is half full at most."""
+    bits = (2 * len(keys)).bit_length() + 1
+    slots = np.full(1 << bits, -1, np.int32)
+    # A key lies in the slot of its hash or the next one that was free.
+    start = lambda grams: (mix(grams.view(np.uint64)) >> np.uint64(64 - bits)).astype(np.int64)
+    left, step, first = np.arange(len(keys)), 0, start(keys)
+    while len(left):
+        at = first[left] + step & len(slots) - 1
+        free = slots[at] < 0
+        slots[at[free]] = left[free]
+        left, step = left[slots[at] != left], step + 1
 
     def find(grams: np.ndarray) -> np.ndarray:
-        row = np.zeros(len(grams), np.int64)
-        for shift, width, table in tables:
-            row = table[row * width + (grams >> shift & (width - 1))]
-        return values[row]
+        first, step = start(grams), 0
+        found = slots[first]
+        wrong = np.flatnonzero(keys[found] != grams)
+        while len(wrong):
+            step += 1
+            found[wrong] = slots[first[wrong] + step & len(slots) - 1]
+            wrong = wrong[keys[found[wrong]] != grams[wrong]]
+        return values[found]
 
     return find
 
