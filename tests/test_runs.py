@@ -77,9 +77,15 @@ def test_a_report_with_bad_keys_only_is_audited(spark):
     assert (row.rows_read, row.rows_kept, row.rows_deleted, row.state_rows) == (3, 0, 0, before) and store.read().count() == before
 
 
+def three_workbooks(spark):
+    """Clinic rows dealt to three made-up workbooks."""
+    number = F.pmod(F.hash("surname"), F.lit(3)).cast("string")
+    return read_table(spark, data_dir("sf0.001"), "clinic_extract").withColumn("source_file", F.concat(F.lit("clinic_"), number, F.lit(".xlsx")))
+
+
 def test_consumed_workbooks_are_archived(spark):
     root = f"{checkpoint_root(spark)}/test-{uuid.uuid4().hex}"
-    received = read_table(spark, data_dir("sf0.001"), "clinic_extract").filter(F.col("source_file").endswith(".xlsx"))
+    received = three_workbooks(spark)
     first = received.agg(F.min("source_file")).first()[0]
     history = AppendOnlyTable(spark, f"{root}/history")
     wh = jobs.warehouse(spark, data_dir("sf0.001"), root=root)
@@ -90,7 +96,7 @@ def test_consumed_workbooks_are_archived(spark):
 
 def test_a_stream_leaves_no_workbook_behind(spark):
     root = f"{checkpoint_root(spark)}/test-{uuid.uuid4().hex}"
-    raw = read_table(spark, data_dir("sf0.001"), "clinic_extract").filter(F.col("source_file").endswith(".xlsx"))
+    raw = three_workbooks(spark)
     names = [r[0] for r in raw.select("source_file").distinct().orderBy("source_file").collect()]
 
     def run(*arrived):
