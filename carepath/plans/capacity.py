@@ -3,7 +3,7 @@ capacity fact with demand, lost time, utilisation and pressure status."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepath.config import DEFAULT_RULES, Rules
@@ -92,3 +92,28 @@ def machine_capacity(typed: DataFrame, windows: DataFrame, rules: Rules = DEFAUL
             "OK",
         ).alias("capacity_status"),
     )
+
+
+def machine_free_time(typed: DataFrame, windows: DataFrame) -> DataFrame:
+    """Every stretch inside a machine's working window in which it has no patient or catch-up slot.
+
+    A slot takes its machine from start to end, also past midnight; slots may overlap or repeat.
+    Cancelled and closed slots, and those that don't end after their start, take nothing.
+    Windows that begin on another day than their own are left out.
+    """
+    key = ["machine", "appt_date"]
+    windows = windows.filter(F.col("machine").isNotNull() & (F.col("capacity_start").cast("date") == F.col("appt_date")))
+    taken = typed.filter(F.col("appt_type").isin("PATIENT", "CATCHUP") & (F.col("appt_end") > F.col("appt_start")))
+    days = F.sequence(F.col("appt_start").cast("date"), F.col("appt_end").cast("date"))
+    taken = taken.select("machine", "appt_start", "appt_end", F.explode(days).alias("appt_date"))
+    taken = taken.groupBy(*key, "appt_start").agg(F.max("appt_end").alias("appt_end"))
+    # The window's end closes its last stretch.
+    closing = windows.select("*", F.col("capacity_end").alias("appt_start"), F.col("capacity_end").alias("appt_end"))
+    slots = windows.join(taken, key).unionByName(closing)
+    before = Window.partitionBy(*key).orderBy("appt_start", "appt_end").rowsBetween(Window.unboundedPreceding, -1)
+    free = slots.select(
+        *key,
+        F.greatest("capacity_start", F.max("appt_end").over(before)).alias("free_from"),
+        F.least("capacity_end", "appt_start").alias("free_to"),
+    ).filter("free_from < free_to")
+    return free.withColumn("free_minutes", duration_minutes(F.col("free_from"), F.col("free_to")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.plans import oncology, patients, radiotherapy
+from carepath.plans import capacity, oncology, outlook, patients, radiotherapy
 from carepath.plans.exports import ExportLoad
 from carepath.plans.feeds import report_dates
 from carepath.plans.radiotherapy import EPISODE_KEY
@@ -159,6 +159,18 @@ def oncology_clinic_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return oncology.oncology_clinic_events(warehouse(spark, tables_dir).clinic_history)
 
 
+def oncology_waiting_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Oncology referrals waiting for a clinic at the start of every month."""
+    wh = warehouse(spark, tables_dir)
+    return outlook.oncology_waiting_list(wh.oncology_pathway_columns, wh.as_of, wh.rules)
+
+
+def rt_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Radiotherapy referrals that the clinics of the next 30 days will bring, per week."""
+    wh = warehouse(spark, tables_dir)
+    return outlook.rt_demand_forecast(wh.oncology_pathway_columns, wh.rt_referrals, wh.as_of, rules=wh.rules)
+
+
 # -------------------------------------------------------------- radiotherapy
 
 
@@ -327,6 +339,12 @@ def machine_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.publish("fact_rt_machine_capacity", wh.machine_capacity)
 
 
+def machine_free_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unoccupied time of each machine, to offer to waiting patients."""
+    wh = warehouse(spark, tables_dir)
+    return capacity.machine_free_time(wh.machine_appointments_typed, wh.machine_capacity_window)
+
+
 # ------------------------------------------------------------------ patients
 
 
@@ -337,6 +355,21 @@ def patient_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return patients.patient_index(wh.table(t) for t in (*names, CLINIC_TABLE))
 
 
+def patient_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All dated events of each patient, from every feed."""
+    wh = warehouse(spark, tables_dir)
+    return patients.patient_timeline([
+        ("oncology referral", wh.intake_state, "date_referred"),
+        ("clinic booking", wh.clinic_history, "booking_date"),
+        ("clinic", wh.clinic_history, "appointment_date"),
+        ("rt referral", wh.rt_referrals, "rt_referral_date"),
+        ("booking completed", wh.booking_state, "booking_completed_date"),
+        ("ecad", wh.rt_ecad_events, "ecad_date"),
+        ("scan", wh.rt_ct_events, "ct_date"),
+        ("treatment", wh.rt_treatment_events.filter("appointment_status_group = 'Completed'"), "first_treat_date"),
+    ], patient_index(spark, tables_dir))
+
+
 # ------------------------------------------------------------------- quality
 
 _KEYED_FEEDS = ("booking_extract", "ecad_extract", "treatment_extract", "machine_extract")
