@@ -23,7 +23,11 @@ from pyspark.sql import DataFrame
 
 from carepath.llm.boosting import BoostedTrees
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<!(?:[^>]*)>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: A comment, another declaration, or a tag with its attributes.  A quote opens a value only after an equals sign.  What
+#: isn't closed reaches to the end of the page, so every match begins where the one before ended.
+MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)""", re.S
+)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -46,6 +50,12 @@ ASIDE_WORDS = frozenset(
 MAIN_WORDS = frozenset("article body content entry main post story text page".split())
 
 
+@cache
+def _mentions(tag: str) -> re.Pattern:
+    """The next end tag of this kind, or start tag too where the element isn't raw text."""
+    return re.compile(rf"</{'' if tag in RAW else '?'}{tag}(?=[\s/>])", re.I)
+
+
 class Page:
     """Block elements of a page in their order, and its blocks of text."""
 
@@ -53,7 +63,7 @@ class Page:
         self.tags, self.names, self.parents, self.marks = ["html"], [""], [-1], [""]
         self.blocks: list[tuple[int, str]] = []  # the element that holds a block, and its text
         self.linked = [0]  # characters in links, by element
-        stack, text, links, link, unread, at, end = [0], [], 0, False, "", 0, len(html)
+        stack, text, links, link, unread, closed, at, end = [0], [], 0, False, "", True, 0, len(html)
 
         def finish() -> None:
             nonlocal text, links
@@ -80,15 +90,18 @@ class Page:
             tag = (found[2] or "").lower()
             if not tag:
                 continue
-            if unread:
+            if unread and (closed or tag not in BLOCKS):
                 unread = "" if found[1] and tag == unread else unread
                 continue
+            unread = ""
             if tag in UNREAD:
                 if not found[1] and not found[3].endswith("/"):
                     unread = tag
+                    following = _mentions(tag).search(html, at)
                     if tag in RAW:
-                        close = re.compile(f"</{tag}", re.I).search(html, at)
-                        at = close.start() if close else end
+                        at = following.start() if following else end
+                    # Without an end tag of its own it ends where the next block does or begins.
+                    closed = bool(following and following[0][1] == "/")
                 continue
             if tag == "a":
                 link = not found[1]

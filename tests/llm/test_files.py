@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import time
 
 import numpy as np
 import pytest
@@ -92,6 +93,28 @@ def test_blocks_of_a_head_without_end_tag_and_formulas():
         assert [text for _, text in page.blocks] == ["So x=2 holds.", "End"]
 
 
+@pytest.mark.parametrize(("html", "texts"), [
+    ('<article class=a"><p title=it\'s>One</p><p class="b">Two</p>', ["One", "Two"]),
+    ('<p title="a > b" alt = \'<p>\'>One<p " >Two', ["One", "Two"]),
+    ('<p class="never closed>One</p><p>Two</p>', ["One", "Two"]),
+    ("<p>One<svg><path d=x><text>label</text><p>Two</p>", ["One", "Two"]),
+    ("<p>One <button>Send<p>Two</p><button>Go <div>now</div></button><p>Three", ["One", "Two", "Three"]),
+    ("<p>a < b <3 c</p><!-- never closed <p>gone</p>", ["a < b <3 c"]),
+])
+def test_blocks_of_malformed_pages(html, texts):
+    assert [text for _, text in Page(html).blocks] == texts
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a b=", "<!", "<p>x", "<svg>", "<svg><p>x<button>", '<p a="', "<a b='\">", "<!-- ", "</p "])
+def test_unclosed_markup_takes_time_in_proportion(part):
+    def seconds(size):
+        start = time.process_time()
+        Page(part * (size // len(part)))
+        return time.process_time() - start
+
+    assert seconds(1 << 20) < 20 * seconds(1 << 17) + 1
+
+
 @pytest.mark.parametrize("columns", ["doc_id long, text string"])
 def test_empty_tables(spark, columns):
     folder, empty = new_folder(spark, "test-shards"), spark.createDataFrame([], columns)
