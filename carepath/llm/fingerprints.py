@@ -7,8 +7,9 @@ quantised weight) of the smallest value.  Two documents have equal samples as
 often as their generalised Jaccard similarity says: the sum of the smaller
 weights over the sum of the larger ones.
 
-The variates come from a table that each term enters at another place for each
-sample; terms that meet there are still told apart.
+Exponential variates, whose sums are the gamma ones, come from one table that
+each term enters at three places of its own for each sample.  So there are 2^48
+different draws before two terms share one, and those are still told apart.
 """
 
 from __future__ import annotations
@@ -32,15 +33,11 @@ SAMPLE = np.dtype("<u2")
 
 
 @cache
-def _ranks(weight: int) -> tuple[np.ndarray, np.ndarray]:
-    """For a term of this weight, at each place of the table: its value, as the
-    high half of an integer that sorts alike, and its quantised weight."""
-    draw = (mix(np.arange(1, 5 * PLACES + 1, dtype=np.uint64)) >> np.uint64(11)).reshape(5, -1) * 2.0**-53 + 2.0**-54
-    r, c, shift = -np.log(draw[0] * draw[1]), -np.log(draw[2] * draw[3]), draw[4]
-    level = np.floor(np.log(weight) / r + shift)
-    value = (np.log(c) - r * (level - shift) - r).astype(np.float32).view(np.int32)
-    value = np.where(value < 0, ~value, value | np.int32(-(1 << 31))).view(np.uint32)
-    return value.astype(np.uint64) << np.uint64(32), level.astype(np.int64).astype(np.uint64)
+def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """At each place: an exponential variate, a uniform one, and 4 minus the logarithm of a gamma variate."""
+    even = (np.arange(PLACES) + 0.5) / PLACES
+    draw = (mix(np.arange(1, 2 * PLACES + 1, dtype=np.uint64)) >> np.uint64(11)).reshape(2, -1) * 2.0**-53 + 2.0**-54
+    return tuple(t.astype(np.float32) for t in (-np.log(even), even, 4 - np.log(-np.log(draw[0] * draw[1]))))
 
 
 def fingerprints(texts: pa.Array) -> list[bytes]:
@@ -58,16 +55,22 @@ def fingerprints(texts: pa.Array) -> list[bytes]:
             name = mix(terms) & np.uint64(0xFFFFFFFF)
             step = mix(terms + np.uint64(1)) | np.uint64(1)
             at = terms.copy()
-            once = _ranks(1)[0]
-            heavy = [(w, np.flatnonzero(weights == w)) for w in np.unique(weights) if w > 1]
+            exponential, uniform, rest = _tables()
+            heavy = np.flatnonzero(weights > 1)
+            log_weight, heavy_name = np.log(weights[heavy]).astype(np.float32), name[heavy]
             for k in range(SAMPLES):
                 at += step
-                place = (at >> np.uint64(48)).astype(np.int64)
-                keys = once[place] | name
-                for w, own in heavy:
-                    value, level = _ranks(int(w))
-                    keys[own] = value[place[own]] | ((name[own] + level[place[own]] * np.uint64(0x9E3779B1)) & np.uint64(0xFFFFFFFF))
-                samples[k] = np.minimum.reduceat(keys, first).astype(SAMPLE)
+                places = at.view(np.uint16).reshape(-1, 4)
+                r = exponential[places[:, 3]] + exponential[places[:, 2]]
+                shift, value = uniform[places[:, 1]], rest[places[:, 0]]
+                # The smallest value of the method is the largest here: it is positive, so its bits sort like a number.
+                keys = (value + r * (1 - shift)).view(np.uint32).astype(np.uint64) << np.uint64(32) | name
+                if len(heavy):
+                    r, shift = r[heavy], shift[heavy]
+                    level = np.floor(log_weight / r + shift)
+                    score = (value[heavy] + r * (level - shift + 1)).view(np.uint32).astype(np.uint64)
+                    keys[heavy] = score << np.uint64(32) | (heavy_name + level.astype(np.uint64) * np.uint64(0x9E3779B1)) & np.uint64(0xFFFFFFFF)
+                samples[k] = np.maximum.reduceat(keys, first).astype(SAMPLE)
         found = iter(samples.T.copy())
         result += [next(found).tobytes() if n else b"" for n in sizes]
     return result
