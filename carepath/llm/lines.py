@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carepath.llm.columns import set_apart
 from carepath.llm.storage import written
 
 SPACE = " \t\n\x0b\f\r"
@@ -68,11 +69,14 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = 10, min_chars
 
     Adds ``n_lines`` (before dropping) and ``n_dropped``; ``text`` holds the
     lines that stay, joined by line feeds.  NULL and empty texts are one empty
-    line and become an empty text.  All other columns pass through.
+    line and become an empty text.  Columns of the two new names are replaced,
+    all others pass through, whatever they are called.
     """
     bitmaps = repeated_line_bitmaps(documents, min_documents, min_chars, keep_first)
     bitmaps = bitmaps.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), "dropped")
-    own = documents.withColumn("_own_hash", _text_hash())
+    documents = documents.drop("n_lines", "n_dropped")
+    rows = set_apart(documents, "doc_id", "text")
+    own = rows.withColumn("_own_hash", _text_hash())
     joined = own.join(bitmaps, own["doc_id"].eqNullSafe(F.col("_doc_id")) & (F.col("_own_hash") == F.col("_text_hash")), "left")
     stays = lambda line, i: F.expr("0L") == F.coalesce(
         F.call_function("try_element_at", F.col("dropped"), (i / 64).cast("int")).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), i % 64)), F.lit(0).cast("long")
@@ -80,5 +84,6 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = 10, min_chars
     lines = _lines(F.col("text"))
     lost = F.aggregate(F.map_values("dropped"), F.lit(0), lambda n, bits: n + F.bit_count(bits))
     kept = F.when(F.col("dropped").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(F.filter(lines, stays), "\n"))
-    columns = [kept.alias("text") if c == "text" else F.col(c) for c in documents.columns]
-    return joined.select(*columns, F.size(lines).cast("long").alias("n_lines"), F.coalesce(lost, F.lit(0)).cast("long").alias("n_dropped"))
+    columns = [kept.alias("text") if c == "text" else F.col(c) for c in rows.columns]
+    result = joined.select(*columns, F.size(lines).cast("long"), F.coalesce(lost, F.lit(0)).cast("long"))
+    return result.toDF(*documents.columns, "n_lines", "n_dropped")

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carepath.llm.columns import set_apart
 from carepath.llm.contamination import benchmark_overlap
 from carepath.llm.jaccard import similar_documents
 from carepath.llm.languages import UNKNOWN, detect_languages, train_language_model
@@ -21,15 +22,18 @@ from carepath.llm.storage import written
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """Documents that are mostly in one of the labelled languages."""
-    found = detect_languages(documents, train_language_model(documents))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select(*documents.columns)
+    rows = set_apart(documents, "text")
+    found = detect_languages(rows, train_language_model(documents))
+    found = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5))
+    return found.select(*rows.columns).toDF(*documents.columns)
 
 
 def cut_repeated_lines(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """Lines found in ten documents or more stay in the first one only; documents left without text go."""
-    kept = drop_repeated_lines(documents, min_documents=10, keep_first=True)
+    rows = set_apart(documents, "doc_id", "text", "n_chars")
+    kept = drop_repeated_lines(rows, min_documents=10, keep_first=True)
     kept = kept.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*documents.columns)
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*rows.columns).toDF(*documents.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:

@@ -8,12 +8,13 @@ import math
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from carepath.llm.compression import score_documents
 from carepath.llm.contamination import benchmark_overlap
-from carepath.llm.fingerprints import compare_with_edits, edited
+from carepath.llm.fingerprints import compare_with_edits, edited, fingerprints, likeness
 from carepath.llm.jaccard import similar_documents
 from carepath.llm.languages import detect_languages, train_language_model
 from carepath.llm.lines import drop_repeated_lines
@@ -205,6 +206,26 @@ def test_edited_copies_follow_in_order(documents, rows):
     assert found[rows[-1][0]].near_edited == pytest.approx(0.5, abs=0.25)
 
 
+@pytest.mark.parametrize(("terms", "times"), [(300, 1), (300, 3), (30_000, 2), (100_000, 3)])
+def test_likeness_is_the_weighted_similarity(terms, times):
+    # Half of the first text's passages return in the second one, each several times.
+    passages = lambda name, n: [" ".join(f"{name}{i}-{k}" for k in range(5)) for i in range(n)]
+    one = passages("both", terms) + passages("one", terms // 2)
+    two = passages("both", terms) * times + passages("two", terms // 2)
+    weights = [collections.Counter(zip(*(words[k:] for k in range(5)), strict=False)) for words in (" ".join(t).split() for t in (one, two))]
+    alike = sum((weights[0] & weights[1]).values()) / sum((weights[0] | weights[1]).values())
+    found = fingerprints(pa.array([" ".join(one), " ".join(two)]))
+    assert likeness(*found) == pytest.approx(alike, abs=0.2)
+
+
+def test_lines_go_from_tables_with_columns_of_any_name(spark):
+    rows = spark.createDataFrame([(i, f"same\n{i}") for i in range(10)], "doc_id long, text string")
+    names = ["dropped", "_doc_id", "_own_hash", "_text_hash", "text_hash", "n_lines"]
+    found = drop_repeated_lines(rows.withColumns({n: F.lit(n) for n in names}))
+    assert found.columns == ["doc_id", "text", *names[:-1], "n_lines", "n_dropped"]
+    assert {tuple(r) for r in found.collect()} == {(i, str(i), *names[:-1], 2, 1) for i in range(10)}
+
+
 def test_languages_of_held_out_and_mixed_texts(spark):
     draw = random.Random(3)
     sounds = {"aa": ["ba", "lo", "mi"], "bb": ["rk", "sht", "grr"]}
