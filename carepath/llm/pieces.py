@@ -33,6 +33,10 @@ from carepath.llm.tokens import UnitIds
 MARK = "▁"
 #: Merge models have no piece with a line feed, so it stands alone.
 UNIT = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
+LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+#: The same for models without a piece that joins a Latin letter to another character: words recur without their punctuation.
+LATIN_APART = re.compile(f"{MARK}*(?:[{LATIN}]+|[^{LATIN}{MARK}\n]+)|{MARK}+|\n")
+JOINED = re.compile(f"[{LATIN}][^{LATIN}]|[^{LATIN}{MARK}][{LATIN}]")
 
 
 @dataclass
@@ -62,6 +66,16 @@ class PieceModel:
                 written.append(piece.replace(MARK, " ").encode())
         return cls(ids, scores, byte_ids, written, max(map(len, ids), default=1))
 
+    @cached_property
+    def unit(self) -> re.Pattern:
+        """Finds the parts of a text that merging never joins."""
+        return UNIT if any(map(JOINED.search, self.ids)) else LATIN_APART
+
+    @cached_property
+    def units(self) -> UnitIds:
+        """The ids of parts met so far, which all tasks of a Python worker share."""
+        return UnitIds(self.encode)
+
     @cached_property
     def finder(self) -> Automaton:
         """Finds all pieces in a word."""
@@ -96,7 +110,7 @@ class PieceModel:
     def encode(self, words: list[str]) -> Iterator[list[int]]:
         """The ids of sorted marked words."""
         last: list[str] = [""]  # piece at the end of each prefix of the current word
-        current, stable, longest = "", self.stable.get, self.longest
+        current, stable, longest, ids = "", self.stable.get, self.longest, self.ids
         for word in words:
             if word.startswith(MARK * 2):  # runs of blanks have pieces of equal score, which only merging in order settles
                 yield [i for piece in self.merged(word) for i in self._ids(piece)]
@@ -117,11 +131,16 @@ class PieceModel:
                     last.append(piece)
                     filled += 1
             last.extend(word[filled - 1 :])
-            current, end, pieces = word, len(word), []
+            current, end, found = word, len(word), []
             while end:
-                pieces.append(last[end])
-                end -= len(last[end])
-            yield [i for piece in reversed(pieces) for i in self._ids(piece)]
+                piece = last[end]
+                end -= len(piece)
+                if piece in ids:
+                    found.append(ids[piece])
+                else:
+                    found.extend(reversed(self._ids(piece)))
+            found.reverse()
+            yield found
 
     def _ids(self, piece: str) -> list[int]:
         """A character without a piece is written as its bytes."""
@@ -144,11 +163,11 @@ def encode_pieces(documents: DataFrame, model: PieceModel) -> DataFrame:
     known = documents.sparkSession.sparkContext.broadcast(model)  # as large as the model file
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units = UnitIds(known.value.encode)
+        units, unit = known.value.units, known.value.unit
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 own = batch.slice(at, 500)
-                words = [UNIT.findall(MARK + t.replace(" ", MARK)) if t else [] for t in own["text"].to_pylist()]
+                words = [unit.findall(MARK + t.replace(" ", MARK)) if t else [] for t in own["text"].to_pylist()]
                 units.learn(chain.from_iterable(words))
                 found = [units.of(w) for w in words]
                 ends = np.cumsum([0, *(len(f) // 4 for f in found)])

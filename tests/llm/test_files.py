@@ -76,6 +76,16 @@ def test_pieces_are_those_of_the_library_and_decode(spark):
         assert (found[i].ids, found[i].text) == (library.encode(text or ""), text or "")
 
 
+def test_words_are_encoded_once_whatever_follows_them():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, library = PieceModel.read(file), SentencePieceProcessor(model_file=file)
+    text = "Gämentega, gämentega. (gämentega)*** x²., 12kg é\u0301a Ωmega-3ª _a_b_ naïve\u200bword"
+    parts = model.unit.findall("▁" + text.replace(" ", "▁"))
+    assert parts.count("▁gämentega") == 1 and parts.count("gämentega") == 1 and "▁Gämentega" in parts
+    model.units.learn(parts)
+    assert np.frombuffer(model.units.of(parts), "<i4").tolist() == library.encode(text)
+
+
 def test_main_text_leaves_page_furniture_out(spark):
     # Made-up pages: an article between a menu, an advert, comments and a footer.
     article = "<h1>A  title &amp; more</h1><p>First part of the story,\n with a <b>bold</b> word and <a href=x>a link</a>.<p>Second part, which is somewhat longer than the first one was."
