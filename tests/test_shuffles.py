@@ -35,3 +35,10 @@ def test_white_space_around_a_key(spark):
     keys = ["\t a b　\n", " \x85", "\x1fc\xa0", None]
     df = spark.createDataFrame([(k,) for k in keys], "k string")
     assert [r[0] for r in df.select(clean_key(F.col("k"))).collect()] == ["a b", "", "\x1fc", None]
+
+
+def test_machine_days_move_once(spark):
+    typed = capacity.machine_appointments_typed(_machine_reports(spark).drop("extract_date"))
+    windows = capacity.machine_capacity_window(typed).localCheckpoint()
+    # Windows and slots meet by machine and day.
+    assert _shuffles(capacity.machine_capacity(typed, windows)) == 2
