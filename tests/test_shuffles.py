@@ -40,5 +40,6 @@ def test_white_space_around_a_key(spark):
 def test_machine_days_move_once(spark):
     typed = capacity.machine_appointments_typed(_machine_reports(spark).drop("extract_date"))
     windows = capacity.machine_capacity_window(typed).localCheckpoint()
-    # Windows and slots meet by machine and day.
+    # Windows and slots meet by machine and day; free time also needs the end of each window.
     assert _shuffles(capacity.machine_capacity(typed, windows)) == 2
+    assert _shuffles(capacity.machine_free_time(typed, windows)) == 3
