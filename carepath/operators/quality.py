@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepath.functions.text import clean_key, is_bad_key, null_tokens_to_null
+from carepath.operators.relational import tasks_for
 
 
 def newest_report(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -57,11 +58,13 @@ def keyed_rows(feeds: Mapping[str, DataFrame], key: str = "activity_instance_id"
 
 
 def key_counts(rows: DataFrame) -> DataFrame:
-    return (
-        rows.filter(~F.col("bad"))
-        .groupBy("feed", "extract_date", "key")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    """Rows per key of each report.
+
+    Most keys are rare, so counts take as much memory as rows.  The number of tasks
+    follows that of the rows, which keeps each task's share the same.
+    """
+    dealt = rows.filter(~F.col("bad")).repartition(tasks_for(rows.sparkSession, rows.count()), "extract_date", "key")
+    return dealt.groupBy("feed", "extract_date", "key").agg(F.count(F.lit(1)).alias("n"))
 
 
 def duplicate_keys(rows: DataFrame) -> DataFrame:

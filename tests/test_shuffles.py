@@ -43,3 +43,11 @@ def test_machine_days_move_once(spark):
     # Windows and slots meet by machine and day; free time also needs the end of each window.
     assert _shuffles(capacity.machine_capacity(typed, windows)) == 2
     assert _shuffles(capacity.machine_free_time(typed, windows)) == 3
+
+
+def test_counts_of_many_keys_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 2)
+    rows = quality.keyed_rows({"machine_extract": _machine_reports(spark)})
+    counts = quality.key_counts(rows)
+    assert counts.rdd.getNumPartitions() == 10
+    assert [r.row_count for r in quality.top_keys(rows).orderBy("rank").collect()] == [3, 3, 3, 3, 3]
