@@ -110,27 +110,31 @@ def compress(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     first = first[:-1]
     lengths = [np.ones(least, np.int64)]
     rules = [np.zeros((0, 2), np.int64)]
-    top = least
+    top, newest = least, 0
     while True:
-        pairs = symbols[:-1] << 32 | symbols[1:]
-        pairs[first[1:]] = -1
+        # Every frequent pair is replaced wherever it occurs, so only pairs with one of the newest symbols can be frequent.
+        new = symbols >= newest
+        near = np.flatnonzero((new[:-1] | new[1:]) & ~first[1:])
+        pairs = symbols[near] << 32 | symbols[near + 1]
         found, count = np.unique(pairs, return_counts=True)
-        found = found[(count >= FREQUENT) & (found >= 0)]
+        found = found[count >= FREQUENT]
         if not len(found):
             break
         at = np.minimum(np.searchsorted(found, pairs), len(found) - 1)
-        places = np.flatnonzero(found[at] == pairs)
+        same = found[at] == pairs
+        places, at = near[same], at[same]
         runs = np.flatnonzero(np.diff(places, prepend=-2) != 1)
-        places = places[(np.arange(len(places)) - np.repeat(runs, np.diff(np.append(runs, len(places))))) % 2 == 0]
+        taken = (np.arange(len(places)) - np.repeat(runs, np.diff(np.append(runs, len(places))))) % 2 == 0
+        places, at = places[taken], at[taken]
         known = np.concatenate(lengths)
         parts = np.stack([found >> 32, found & 0xFFFFFFFF], 1)
-        symbols[places] = top + at[places]
+        symbols[places] = top + at
         stays = np.ones(len(symbols), bool)
         stays[places + 1] = False
         symbols, first = symbols[stays], first[stays]
         rules.append(parts)
         lengths.append(known[parts].sum(1))
-        top += len(found)
+        top, newest = top + len(found), top
     return symbols, np.flatnonzero(first), np.concatenate(rules), np.concatenate(lengths)[least:]
 
 

@@ -51,6 +51,14 @@ def test_grammar_leaves_no_frequent_pair():
     assert (expand(symbols, rules, 1024) == ids).all()
 
 
+def test_grammar_of_few_symbols_leaves_no_frequent_pair_in_any_document():
+    ids, starts = np.random.default_rng(1).integers(0, 3, 20_000).astype("<u4"), np.arange(0, 20_000, 5_000)
+    symbols, begins, rules, _ = compress(ids, starts)
+    within = np.setdiff1d(np.arange(1, len(symbols)), begins)
+    assert np.unique(np.stack([symbols[within - 1], symbols[within]]), axis=1, return_counts=True)[1].max() < 64
+    assert (expand(symbols, rules, 3) == ids).all()
+
+
 def test_archives_store_equal_pages_once(spark):
     pages = [(1, "http://a.example/x y\r\n", "<p>same</p>"), (2, None, "<p>same</p>"), (3, "u", None), (4, "u", ""), (5, "u", "é\r\n\r\nWARC/1.1\r\n"), (None, "u", "<p>same</p>"), (6, "u", "long " * 9000)]
     folder = new_folder(spark, "test-archives")
